@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartcycle.functions.keys import strip_blanks
 from cartcycle.functions.timeparts import format_feed_time, parse_feed_time
@@ -48,9 +49,15 @@ def is_sendable() -> Column:
 
 
 def event_json(columns: list[str] | None = None) -> Column:
-    """One JSON object per event; NULL fields stay as JSON null, NaN is written bare."""
+    """One JSON object per event; NULL fields stay as JSON null, NaN is written bare.
+
+    ``to_json`` quotes non-finite doubles; the price token is unquoted again.
+    Quotes inside text values are escaped, so the unescaped key pattern can only
+    match the price field itself.
+    """
     cols = columns or EVENT_COLUMNS
-    return F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
+    text = F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
+    return F.regexp_replace(text, r'([{,])"unit_price":"(NaN|-?Infinity)"', '$1"unit_price":$2')
 
 
 def raw_row_to_event() -> list[Column]:
@@ -82,3 +89,52 @@ def event_to_raw_columns(event: str = "event") -> list[Column]:
             out.append(F.col(f"{event}.{c}").alias(c))
     out.append(date.alias("invoice_ts"))
     return out
+
+
+# Every event field as a variant, to see which JSON type each key holds.
+_LOOSE_SCHEMA = T.StructType(
+    [T.StructField(c, T.VariantType()) for c in EVENT_COLUMNS]
+    + [T.StructField("_corrupt_record", T.StringType())]
+)
+_TEXT_FIELDS = ["invoice_no", "stock_code", "description", "invoice_date", "customer_id", "country"]
+
+
+def problem_reason(json_text: Column) -> Column:
+    """'not_json', 'bad_type', 'bad_date' or NULL for one message text.
+
+    The first that applies wins. A message is not JSON unless it is one JSON
+    object. A type is bad when a present, non-null event key holds a value its
+    field cannot take: a non-integer or out-of-range quantity, a non-number
+    price, an object, array or boolean in a text field. A date is bad when it
+    is present and does not match the feed pattern.
+    """
+    loose = F.from_json(
+        json_text,
+        _LOOSE_SCHEMA,
+        {"columnNameOfCorruptRecord": "_corrupt_record", "allowNonNumericNumbers": "true"},
+    )
+    typed = parse_event(json_text)
+
+    def kind(field: str) -> Column:
+        return F.schema_of_variant(loose[field])
+
+    def present(field: str) -> Column:
+        return loose[field].isNotNull() & (kind(field) != F.lit("VOID"))
+
+    not_json = json_text.isNull() | (F.trim(json_text) == F.lit("")) | loose["_corrupt_record"].isNotNull()
+    numeric = kind("unit_price").rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)")
+    bad_text = [
+        present(f) & (kind(f).startswith("OBJECT") | kind(f).startswith("ARRAY") | (kind(f) == F.lit("BOOLEAN")))
+        for f in _TEXT_FIELDS
+    ]
+    bad_type = (
+        (present("quantity") & typed["quantity"].isNull())
+        | (present("unit_price") & ~numeric)
+        | F.greatest(*[F.coalesce(b, F.lit(False)) for b in bad_text])
+    )
+    bad_date = typed["invoice_date"].isNotNull() & parse_feed_time(typed["invoice_date"]).isNull()
+    return (
+        F.when(not_json, F.lit("not_json"))
+        .when(bad_type, F.lit("bad_type"))
+        .when(bad_date, F.lit("bad_date"))
+    )

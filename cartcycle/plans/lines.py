@@ -161,3 +161,9 @@ def customer_mart_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_mart_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mart computed from the raw table, without publishing it."""
     return features.customer_mart(_raw(spark, tables_dir))
+
+
+def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cartcycle.operators.audit import null_counts as count_nulls
+
+    return count_nulls(_raw(spark, tables_dir))

@@ -201,3 +201,7 @@ ranked AS (
 )
 SELECT customer_key AS customer_id, country FROM ranked
 WHERE r = 1 AND customer_key IN (SELECT customer_id FROM ({CUSTOMER_MART_SQL}))"""
+
+NULL_COUNTS_SQL = "SELECT " + ", ".join(
+    f"count(*) FILTER (WHERE {c} IS NULL) AS null_{c}" for c in _RAW.split(", ")
+) + " FROM raw_purchases"
