@@ -1,8 +1,7 @@
 """Codecs between the transaction file, the JSON event and the raw table."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cartcycle.functions.keys import strip_blanks
 from cartcycle.functions.timeparts import format_feed_time, parse_feed_time
@@ -91,50 +90,49 @@ def event_to_raw_columns(event: str = "event") -> list[Column]:
     return out
 
 
-# Every event field as a variant, to see which JSON type each key holds.
-_LOOSE_SCHEMA = T.StructType(
-    [T.StructField(c, T.VariantType()) for c in EVENT_COLUMNS]
-    + [T.StructField("_corrupt_record", T.StringType())]
-)
 _TEXT_FIELDS = ["invoice_no", "stock_code", "description", "invoice_date", "customer_id", "country"]
 
 
+def _key_value(field: str, value_pattern: str) -> str:
+    """Regex for an event key followed by a value starting as given.
+
+    Quotes inside JSON strings are escaped, so an unescaped ``"key":`` can only
+    be the key itself.
+    """
+    return r'"' + field + r'"\s*:\s*' + value_pattern
+
+
 def problem_reason(json_text: Column) -> Column:
     """'not_json', 'bad_type', 'bad_date' or NULL for one message text.
 
     The first that applies wins. A message is not JSON unless it is one JSON
     object. A type is bad when a present, non-null event key holds a value its
     field cannot take: a non-integer or out-of-range quantity, a non-number
-    price, an object, array or boolean in a text field. A date is bad when it
-    is present and does not match the feed pattern.
+    price (a quoted 'NaN' included), an object, array or boolean in a text
+    field. A date is bad when it is present and does not match the feed
+    pattern.
     """
+    typed = parse_event(json_text)
+    # Text fields take any JSON value, so only text that is not one JSON object is corrupt.
     loose = F.from_json(
         json_text,
-        _LOOSE_SCHEMA,
+        "quantity string, unit_price string, _corrupt_record string",
         {"columnNameOfCorruptRecord": "_corrupt_record", "allowNonNumericNumbers": "true"},
     )
-    typed = parse_event(json_text)
-
-    def kind(field: str) -> Column:
-        return F.schema_of_variant(loose[field])
-
-    def present(field: str) -> Column:
-        return loose[field].isNotNull() & (kind(field) != F.lit("VOID"))
-
     not_json = json_text.isNull() | (F.trim(json_text) == F.lit("")) | loose["_corrupt_record"].isNotNull()
-    numeric = kind("unit_price").rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)")
-    bad_text = [
-        present(f) & (kind(f).startswith("OBJECT") | kind(f).startswith("ARRAY") | (kind(f) == F.lit("BOOLEAN")))
-        for f in _TEXT_FIELDS
-    ]
+    quantity_given = loose["quantity"].isNotNull()
+    price_given = loose["unit_price"].isNotNull()
+    structured = [json_text.rlike(_key_value(f, r"(\[|\{|true\b|false\b)")) for f in _TEXT_FIELDS]
     bad_type = (
-        (present("quantity") & typed["quantity"].isNull())
-        | (present("unit_price") & ~numeric)
-        | F.greatest(*[F.coalesce(b, F.lit(False)) for b in bad_text])
-    )
-    bad_date = typed["invoice_date"].isNotNull() & parse_feed_time(typed["invoice_date"]).isNull()
-    return (
-        F.when(not_json, F.lit("not_json"))
-        .when(bad_type, F.lit("bad_type"))
-        .when(bad_date, F.lit("bad_date"))
+        (quantity_given & typed["quantity"].isNull())
+        | (price_given & (typed["unit_price"].isNull() | json_text.rlike(_key_value("unit_price", '"'))))
+        | F.greatest(*structured)
     )
+    date_text = typed["invoice_date"]
+    bad_date = date_text.isNotNull() & parse_feed_time(date_text).isNull()
+    return F.when(not_json, F.lit("not_json")).when(bad_type, F.lit("bad_type")).when(bad_date, F.lit("bad_date"))
+
+
+def with_problem_reason(messages: DataFrame, text: str = "json_str") -> DataFrame:
+    """Add ``reason`` (see ``problem_reason``) for the message text column."""
+    return messages.withColumn("reason", problem_reason(F.col(text)))

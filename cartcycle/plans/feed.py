@@ -15,8 +15,8 @@ from cartcycle.functions.events import (
     event_to_raw_columns,
     is_sendable,
     parse_event,
-    problem_reason,
     raw_row_to_event,
+    with_problem_reason,
 )
 from cartcycle.functions.timeparts import parse_feed_time
 from cartcycle.schemas import EVENT_COLUMNS, RAW_SCHEMA
@@ -173,11 +173,11 @@ def batch_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def malformed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages the event schema cannot read cleanly, with the reason, in a quarantine table."""
     table = f"{run_dir(spark, 'quarantine')}/malformed"
-    text = decode_payload(F.col("value"))
-    problems = (
-        load_table(spark, tables_dir, MESSAGES)
-        .select("partition", "offset", problem_reason(text).alias("reason"), text.alias("json_str"))
-        .where(F.col("reason").isNotNull())
+    texts = load_table(spark, tables_dir, MESSAGES).select(
+        "partition", "offset", decode_payload(F.col("value")).alias("json_str")
+    )
+    problems = with_problem_reason(texts).where(F.col("reason").isNotNull()).select(
+        "partition", "offset", "reason", "json_str"
     )
     problems.write.mode("overwrite").parquet(table)
     return spark.read.schema("partition int, offset bigint, reason string, json_str string").parquet(table)
