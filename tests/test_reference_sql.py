@@ -1,18 +1,18 @@
-"""Each job over the raw table and the mart against its reference SQL, at sf0.01 and on the odd tables."""
+"""Each job with reference SQL against it, at sf0.01 and on the odd tables."""
 
 import pytest
 
-from cartcycle.plans import lines, lines_sql, mart, mart_sql
+from cartcycle.plans import feed, feed_sql, lines, lines_sql, mart, mart_sql
 from tests.compare import diff, duckdb_over
 
-TABLES = ["raw_purchases", "score_requests"]
+TABLES = ["raw_purchases", "score_requests", "invoice_csv"]
 
 CASES = []
-for module, sql_module in ((lines, lines_sql), (mart, mart_sql)):
+for sql_module in (lines_sql, mart_sql, feed_sql):
     for const in dir(sql_module):
         if const.endswith("_SQL") and not const.startswith("_"):
             name = const[: -len("_SQL")].lower()
-            job = getattr(mart, name, None) or getattr(lines, name, None)
+            job = getattr(mart, name, None) or getattr(lines, name, None) or getattr(feed, name, None)
             if job is not None:
                 CASES.append((name, job, getattr(sql_module, const)))
 
