@@ -32,9 +32,12 @@ class CycleModelParams:
 
 @dataclass(frozen=True)
 class GradeModelParams:
+    """Shallow boosted trees with a minimum leaf size: grade labels cover few customers."""
+
     max_iter: int = 50
     step_size: float = 0.1
-    max_depth: int = 4
+    max_depth: int = 2
+    min_instances_per_node: int = 5
     seed: int = 42
 
 
@@ -156,6 +159,7 @@ def grade_pipeline(params: GradeModelParams = GradeModelParams()) -> Pipeline:
         maxIter=params.max_iter,
         stepSize=params.step_size,
         maxDepth=params.max_depth,
+        minInstancesPerNode=params.min_instances_per_node,
         seed=params.seed,
     )
     return Pipeline(stages=[assembler, trees])

@@ -15,3 +15,16 @@ def test_cycle_model_properties(spark, data_root):
     both = mart.model_roundtrip(spark, tables)
     assert both.where(F.col("prediction") != F.col("reloaded_prediction")).count() == 0
     assert all(math.isfinite(r["prediction"]) for r in mart.predict_interval(spark, tables).collect())
+
+
+def test_grader_beats_majority_on_held_out(spark, data_root):
+    from cartcycle.operators import modeling
+
+    tables = f"{data_root}/sf0.01"
+    labels = spark.read.parquet(f"{tables}/grade_labels.parquet")
+    graded, _ = modeling.customer_grades(mart.build_mart(spark, tables), labels)
+    held = graded.where("is_test AND label IS NOT NULL")
+    right = F.when(F.col("grade") == "VIP", 1).otherwise(0) == F.col("label")
+    r = held.agg(F.avg(right.cast("double")).alias("acc"), F.avg("label").alias("vip")).first()
+    assert r["acc"] >= max(r["vip"], 1 - r["vip"])
+    assert graded.where((F.col("probability_pct") < 50) | (F.col("probability_pct") > 100)).count() == 0
