@@ -28,3 +28,26 @@ def test_grader_beats_majority_on_held_out(spark, data_root):
     r = held.agg(F.avg(right.cast("double")).alias("acc"), F.avg("label").alias("vip")).first()
     assert r["acc"] >= max(r["vip"], 1 - r["vip"])
     assert graded.where((F.col("probability_pct") < 50) | (F.col("probability_pct") > 100)).count() == 0
+
+
+def test_scoring_answers_agree(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    retrained = mart.refresh_and_retrain(spark, tables).first()
+    assert retrained["trained"] and retrained["n_train"] + retrained["n_test"] == retrained["repeat_buyers"]
+    answers = mart.score_customers(spark, tables)
+    found = answers.where("found")
+    per_customer = found.groupBy("customer_id").agg(
+        F.count_distinct("prediction_results", "marketing_status", "message").alias("k")
+    )
+    assert per_customer.where("k > 1").count() == 0
+    pr = F.col("prediction_results")
+    gap = F.abs(pr.average_cycle_predicted - pr.days_since_last_purchase - pr.expected_remaining_days)
+    assert found.where(gap > 0.1 + 1e-9).count() == 0
+    status_ok = (
+        ((pr.expected_remaining_days < 0) & (F.col("marketing_status") == "Immediate Action Needed (Overdue)"))
+        | ((pr.expected_remaining_days >= 0) & (pr.expected_remaining_days <= 3)
+           & (F.col("marketing_status") == "High Probability to Buy Soon"))
+        | ((pr.expected_remaining_days > 3) & (F.col("marketing_status") == "Stable"))
+    )
+    assert found.where(~status_ok).count() == 0
+    assert answers.where("NOT found AND prediction_results IS NOT NULL").count() == 0
