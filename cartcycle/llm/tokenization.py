@@ -10,6 +10,7 @@ a word.
 from __future__ import annotations
 
 import re
+import struct
 
 from tokenizers import Tokenizer
 
@@ -19,6 +20,20 @@ SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: Neither an apostrophe (it may start a contraction) nor two blanks in a row (they may form one word).
 DIVISIBLE = re.compile(rf"(?!.*\s\s) ?[\n!-&(-~{LETTERS}]*", re.DOTALL)
 PART = re.compile(rf" ?[{LETTERS}]+| ?[^ {LETTERS}]+")
+WORD = re.compile(rf" ?[{LETTERS}]+")
+
+
+class _Forms(dict):
+    """Characters as the tokenizer's merges spell them."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, char: str) -> str:
+        plain = self.tokenizer.normalizer.normalize_str(char) if self.tokenizer.normalizer else char
+        found = self[char] = "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain))
+        return found
 
 
 class _Ids(dict):
@@ -39,19 +54,21 @@ class TextEncoder:
     ``most_words`` bounds the words kept in memory; beyond it the encoder starts afresh.
     """
 
-    def __init__(self, tokenizer_json: str, most_words: int = 800_000):
+    def __init__(self, tokenizer_json: str, most_words: int = 2_000_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        self.model, self.forms = self.tokenizer.model, _Forms(self.tokenizer)
         self.most_words = most_words
         self.first, self.later = _Ids(self, ""), _Ids(self, " ")
 
     def encode_part(self, part: str) -> bytes:
-        if DIVISIBLE.fullmatch(part):
-            parts = PART.findall(part)
-            if len(parts) > 1:
-                return b"".join([self.later[p[1:]] if p[0] == " " else self.first[p] for p in parts])
-        ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-        return b"".join([i.to_bytes(4, "little") for i in ids])
+        if WORD.fullmatch(part):  # one word to the tokenizer, so its merges can be asked at once
+            ids = [t.id for t in self.model.tokenize("".join([self.forms[c] for c in part]))]
+        elif DIVISIBLE.fullmatch(part) and len(parts := PART.findall(part)) > 1:
+            return b"".join([self.later[p[1:]] if p[0] == " " else self.first[p] for p in parts])
+        else:
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __call__(self, text: str | None) -> bytes:
         """All ids of ``text`` as little-endian unsigned 32-bit integers; a null text has none."""
