@@ -121,4 +121,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     found = blocks.mapInArrow(decode, "shard int, first long, doc_id long, n_tokens long, ids binary")
     sizes = blocks.groupBy("shard").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)).alias("size"))
     before = sizes.selectExpr("shard", "sum(size) OVER (ORDER BY shard) - size AS shard_start")
+    before = F.broadcast(before)  # one short row for each file
     return found.join(before, "shard").select("doc_id", (F.col("shard_start") + F.col("first")).alias("start"), "n_tokens", "ids")
