@@ -54,7 +54,7 @@ class TextEncoder:
     ``most_words`` bounds the words kept in memory; beyond it the encoder starts afresh.
     """
 
-    def __init__(self, tokenizer_json: str, most_words: int = 2_000_000):
+    def __init__(self, tokenizer_json: str, most_words: int = 1_200_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.model, self.forms = self.tokenizer.model, _Forms(self.tokenizer)
