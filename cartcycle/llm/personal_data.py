@@ -82,7 +82,7 @@ def located(text: Column, pattern: str, kind: str, rank: int) -> Column:
 
 def _valid(span: Column) -> Column:
     """IP addresses need parts up to 255, card numbers a right check digit."""
-    parts = F.transform(F.split(span.value, r"\."), lambda p: F.ltrim(F.lit("0"), p))
+    parts = F.transform(F.split(span.value, r"\."), lambda p: F.ltrim(p, F.lit("0")))
     small = F.forall(parts, lambda p: (F.length(p) < 3) | ((F.length(p) == 3) & (p <= "255")))
     checked = F.call_function("luhn_check", F.regexp_replace(span.value, "[ -]", ""))
     return F.when(span.kind == "ip", small).when(span.kind == "card", checked).otherwise(True)
