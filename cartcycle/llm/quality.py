@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcycle.llm.frames import slices, stored
@@ -31,8 +31,8 @@ def ngrams(column: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(np.unique(texts * buckets + hashes.astype(np.int64)), buckets)
 
 
-def ngram_counts(docs: DataFrame, target: Column, buckets: int) -> np.ndarray:
-    """In how many texts each bucket occurs: in all, and in those where ``target`` holds."""
+def ngram_counts(docs: DataFrame, buckets: int) -> np.ndarray:
+    """In how many texts of ``docs`` (text, wanted) each bucket occurs: in all, and in those wanted."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, buckets), dtype=np.int64)
@@ -44,8 +44,7 @@ def ngram_counts(docs: DataFrame, target: Column, buckets: int) -> np.ndarray:
         met = np.flatnonzero(total[0])
         yield pa.RecordBatch.from_arrays([pa.array(met), *map(pa.array, total[:, met])], names=["bucket", "n", "wanted"])
 
-    rows = docs.select("text", F.coalesce(target, F.lit(False)).alias("wanted"))
-    sums = rows.mapInArrow(count, "bucket long, n long, wanted long").groupBy("bucket").agg(F.sum("n"), F.sum("wanted"))
+    sums = docs.mapInArrow(count, "bucket long, n long, wanted long").groupBy("bucket").agg(F.sum("n"), F.sum("wanted"))
     found = np.zeros((2, buckets), dtype=np.int64)
     for bucket, n, wanted in sums.collect():  # one row a bucket
         found[:, bucket] = n, wanted
@@ -84,31 +83,34 @@ def kth_largest(keys: DataFrame, column: str, k: int) -> int:
     return prefix
 
 
-def resample(docs: DataFrame, target: Column, share: Column | float, buckets: int = 1 << 18, seed: int = 17) -> DataFrame:
-    """Draw ``share`` of ``docs`` (doc_id, text and what ``target`` needs), likest to the rows where ``target`` holds.
+def resample(docs: DataFrame, target: DataFrame, share: float, buckets: int = 1 << 18, seed: int = 17) -> DataFrame:
+    """Draw ``share`` of ``docs`` (doc_id, text), likest to those that ``target`` (doc_id, wanted) wants.
 
     Returns the drawn rows: doc_id, log_weight (of the target's model over the
     corpus's), draw_key (with noise; the larger, the earlier drawn). The noise
     comes from a hash of doc_id and text, so a repeated run draws the same rows,
     and equal rows are drawn together or not at all, which may exceed the share.
-    Null or empty texts weigh 0. Without target rows the draw is uniform.
+    Null or empty texts weigh 0, and a null doc_id is never wanted. A target that
+    wants nothing leaves the draw uniform.
     """
-    counts = ngram_counts(docs, target, buckets)
-    counts = docs.sparkSession.sparkContext.broadcast(counts)
+    wanted = target.groupBy("doc_id").agg(F.coalesce(F.max("wanted"), F.lit(False)).alias("wanted"))
+    known = docs.select("doc_id", "text").join(wanted, "doc_id", "left")
+    counts = docs.sparkSession.sparkContext.broadcast(ngram_counts(known.select("text", F.coalesce("wanted", F.lit(False)).alias("wanted")), buckets))
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
+            n = batch.num_rows
             texts, found = ngrams(batch.column(1), buckets)
-            wanted = np.array(batch.column(3).to_pylist(), dtype=bool)
-            weight = log_weights(texts, found, wanted, counts.value) if counts.value[1].any() else np.zeros(len(wanted))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(weight)], names=["doc_id", "chance", "log_weight"])
+            both = [log_weights(texts, found, np.full(n, w), counts.value) if counts.value[1].any() else np.zeros(n) for w in (True, False)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *map(pa.array, both)], names=["doc_id", "chance", "as_wanted", "as_other"])
 
+    # Weights are made for both cases, so that no text has to meet its label again.
     chance = (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 12) + F.lit(0.5)) / float(1 << 52)
-    rows = docs.select("doc_id", "text", chance.alias("chance"), F.coalesce(target, F.lit(False)).alias("wanted")).mapInArrow(weigh, "doc_id long, chance double, log_weight double")
+    rows = docs.select("doc_id", "text", chance.alias("chance")).mapInArrow(weigh, "doc_id long, chance double, as_wanted double, as_other double")
+    rows = rows.join(wanted, "doc_id", "left").withColumn("log_weight", F.when(F.col("wanted"), F.col("as_wanted")).otherwise(F.col("as_other")))
     key = F.col("log_weight") - F.log(-F.log("chance"))
     rows = stored(rows.select("doc_id", "log_weight", key.alias("draw_key")), "resampling")
-    wanted = docs.agg(F.count("*"), F.lit(share) if isinstance(share, float) else share).first()
-    k = round(wanted[0] * (wanted[1] or 0.0))
+    k = round(rows.count() * share)
     if k <= 0:
         return rows.limit(0)
     # Millionths tell keys apart; ties are drawn together.

@@ -66,9 +66,9 @@ def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     The share drawn is that of harmless documents among the labelled, of which those of low quality count half.
     """
     labels = load_table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
-    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id", "left")
-    good = (F.col("quality") == 1) & (F.col("toxic") == 0)
-    return quality.resample(docs, target=good, share=F.avg((1 - F.col("toxic")) * (1 + F.col("quality")) / 2))
+    share = labels.agg(F.avg((1 - F.col("toxic")) * (1 + F.col("quality")) / 2)).first()[0] or 0.0
+    good = labels.select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("wanted"))
+    return quality.resample(load_table(spark, tables_dir, "documents"), good, share)
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -172,13 +172,14 @@ def test_questions_are_found_also_with_other_values(spark, docs):
 
 def test_resampling_prefers_the_target(spark):
     rng = random.Random(3)
-    rows = [(i, prose(rng) + (" vile awful" if i % 4 == 0 else ""), (i % 4 != 0) if i % 2 == 0 else None) for i in range(800)]
-    docs = spark.createDataFrame([*rows, (None, None, None)], "doc_id long, text string, good boolean")
-    drawn = quality.resample(docs, F.col("good"), 0.7).collect()
+    rows = [(i, prose(rng) + (" vile awful" if i % 4 == 0 else "")) for i in range(800)]
+    docs = spark.createDataFrame([*rows, (None, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 4 != 0) for i in range(0, 800, 2)] + [(None, True), (2, True)], "doc_id long, wanted boolean")
+    drawn = quality.resample(docs, labels, 0.7).collect()
     assert len(drawn) == round(801 * 0.7)
     assert sum(r.doc_id is not None and r.doc_id % 4 == 0 for r in drawn) < 40
-    assert sorted(drawn, key=str) == sorted(quality.resample(docs, F.col("good"), 0.7).collect(), key=str)
-    assert quality.resample(docs, F.lit(False), 1.0).count() == 801
+    assert sorted(drawn, key=str) == sorted(quality.resample(docs, labels, 0.7).collect(), key=str)
+    assert quality.resample(docs, labels.limit(0), 1.0).count() == 801
 
 
 def test_the_kth_largest_is_exact(spark):
@@ -236,10 +237,16 @@ def test_secret_formats_and_learnt_ones(spark):
     for i, text in rows:
         assert [(s.start, s.rank, s.end, s.kind) for s in found[i] if s.kind != "model"] == secret_scan.formats(text or "")
     assert [s.kind for s in found[901]] == ["assign"]
-    assert [s.kind for s in found[902]] == ["model"]
     assert sum(s.kind == "model" for spans in found.values() for s in spans) < 10
     redacted = {r.doc_id: r.text for r in secret_scan.redact_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert redacted[902] == "then [SECRET] alone" and redacted[900] is None
+    assert redacted[901] == "API-KEY: x secret:abc [SECRET]'" and redacted[900] is None
+
+    net = secret_scan.train(*secret_scan.labelled_findings(spark.createDataFrame(rows, "doc_id long, text string")))
+    view = lambda before, value: secret_scan.views(f"{before}{value} then", len(before), len(before) + len(value))[0]
+    score = lambda made: net.probability(np.frombuffer(b"".join(made), np.uint8).reshape(len(made), -1))
+    fresh = score([view('the house token = "', key(40)) for _ in range(100)])
+    plain = score([view("the house of ", rng.choice(["straightforwardness", "incomprehensibility", "counterrevolutionary"])) for _ in range(100)])
+    assert (fresh > net.threshold).mean() > 0.9 and not (plain > net.threshold).any()
 
 
 def test_nearest_vectors_match_a_full_comparison(spark):
@@ -289,7 +296,7 @@ def test_empty_tables_give_empty_results(spark, docs, tokenizer, scratch):
     results = [
         packing.pack_documents(none, tokenizer, 0), token_files.read_token_files(spark, f"{scratch}/none"), near_duplicates.near_duplicates(none),
         near_duplicates.one_of_each(none), language_id.identify_languages(none, F.lit(True)), personal_data.sanitise(none), secret_scan.scan_secrets(none),
-        quality.resample(none, F.lit(True), 0.5), decontamination.mark_benchmark_items(none, spark.createDataFrame([], "item_id long, text string")),
+        quality.resample(none, none.select("doc_id", F.lit(True).alias("wanted")), 0.5), decontamination.mark_benchmark_items(none, spark.createDataFrame([], "item_id long, text string")),
         page_text.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")),
     ]
     assert [r.count() for r in results] == [0] * len(results)
