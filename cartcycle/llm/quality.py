@@ -83,9 +83,13 @@ def kth_largest(keys: DataFrame, column: str, k: int) -> int:
     return prefix
 
 
-def resample(docs: DataFrame, target: DataFrame, share: float, buckets: int = 1 << 18, seed: int = 17) -> DataFrame:
+def resample(docs: DataFrame, target: DataFrame, share: float, target_texts: int = 20_000, buckets: int = 1 << 18, seed: int = 17) -> DataFrame:
     """Draw ``share`` of ``docs`` (doc_id, text), likest to those that ``target`` (doc_id, wanted) wants.
 
+    The target's model learns from ``target_texts`` of its documents, chosen by a
+    hash of their doc_id; the corpus's model counts every text. As the choice is
+    small whatever the corpus, tasks get all of it and no text is shuffled.
+
     Returns the drawn rows: doc_id, log_weight (of the target's model over the
     corpus's), draw_key (with noise; the larger, the earlier drawn). The noise
     comes from a hash of doc_id and text, so a repeated run draws the same rows,
@@ -93,21 +97,19 @@ def resample(docs: DataFrame, target: DataFrame, share: float, buckets: int = 1
     Null or empty texts weigh 0, and a null doc_id is never wanted. A target that
     wants nothing leaves the draw uniform.
     """
-    wanted = target.groupBy("doc_id").agg(F.coalesce(F.max("wanted"), F.lit(False)).alias("wanted"))
-    known = docs.select("doc_id", "text").join(wanted, "doc_id", "left")
-    counts = docs.sparkSession.sparkContext.broadcast(ngram_counts(known.select("text", F.coalesce("wanted", F.lit(False)).alias("wanted")), buckets))
+    chosen = target.where("wanted AND doc_id IS NOT NULL").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(target_texts)
+    chance = (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 12) + F.lit(0.5)) / float(1 << 52)
+    known = docs.select("doc_id", "text", chance.alias("chance")).join(F.broadcast(chosen.withColumn("wanted", F.lit(True))), "doc_id", "left")
+    known = known.withColumn("wanted", F.coalesce("wanted", F.lit(False)))
+    counts = docs.sparkSession.sparkContext.broadcast(ngram_counts(known.select("text", "wanted"), buckets))
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
-            n = batch.num_rows
-            texts, found = ngrams(batch.column(1), buckets)
-            both = [log_weights(texts, found, np.full(n, w), counts.value) if counts.value[1].any() else np.zeros(n) for w in (True, False)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *map(pa.array, both)], names=["doc_id", "chance", "as_wanted", "as_other"])
+            wanted = np.array(batch.column(3).to_pylist(), dtype=bool)
+            weight = log_weights(*ngrams(batch.column(1), buckets), wanted, counts.value) if counts.value[1].any() else np.zeros(len(wanted))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(weight)], names=["doc_id", "chance", "log_weight"])
 
-    # Weights are made for both cases, so that no text has to meet its label again.
-    chance = (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 12) + F.lit(0.5)) / float(1 << 52)
-    rows = docs.select("doc_id", "text", chance.alias("chance")).mapInArrow(weigh, "doc_id long, chance double, as_wanted double, as_other double")
-    rows = rows.join(wanted, "doc_id", "left").withColumn("log_weight", F.when(F.col("wanted"), F.col("as_wanted")).otherwise(F.col("as_other")))
+    rows = known.mapInArrow(weigh, "doc_id long, chance double, log_weight double")
     key = F.col("log_weight") - F.log(-F.log("chance"))
     rows = stored(rows.select("doc_id", "log_weight", key.alias("draw_key")), "resampling")
     k = round(rows.count() * share)
