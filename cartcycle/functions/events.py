@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField
 
 from cartcycle.functions.keys import strip_blanks
 from cartcycle.functions.timeparts import format_feed_time, parse_feed_time
@@ -73,8 +74,29 @@ def decode_payload(value: Column) -> Column:
 
 
 def parse_event(json_text: Column) -> Column:
-    """Parse JSON text against the event schema; unreadable text gives a struct of NULLs."""
-    return F.from_json(json_text, EVENT_SCHEMA, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    """Parse JSON text against the event schema; anything but one JSON object gives a struct of NULLs.
+
+    The text is read as the only element of an array, so a second object or
+    trailing text makes it unreadable. Numbers in text fields keep the spelling
+    of the message: the parser would turn 10000383.0 into 1.0000383E7.
+    """
+    options = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), ArrayType(EVENT_SCHEMA), options)
+
+    def as_written(event: Column, field: StructField) -> Column:
+        value = event[field.name]
+        if not isinstance(field.dataType, StringType):
+            return value
+        written = F.regexp_extract(json_text, _key_value(field.name, r"(-?[0-9][0-9.eE+-]*)"), 1)
+        same = written.try_cast("double") == value.try_cast("double")
+        return F.when(value.rlike(r"^-?[0-9.]+(E-?[0-9]+)?$") & same, written).otherwise(value)
+
+    def spelled(event: Column) -> Column:
+        return F.struct(*[as_written(event, f).alias(f.name) for f in EVENT_SCHEMA])
+
+    one = F.when(F.size(parsed) == 1, parsed)
+    nothing = F.array(F.lit(None).cast(EVENT_SCHEMA))
+    return F.transform(F.coalesce(one, nothing), spelled)[0]
 
 
 def event_to_raw_columns(event: str = "event") -> list[Column]:
@@ -114,12 +136,13 @@ def problem_reason(json_text: Column) -> Column:
     """
     typed = parse_event(json_text)
     # Text fields take any JSON value, so only text that is not one JSON object is corrupt.
-    loose = F.from_json(
-        json_text,
-        "quantity string, unit_price string, _corrupt_record string",
-        {"columnNameOfCorruptRecord": "_corrupt_record", "allowNonNumericNumbers": "true"},
+    objects = F.from_json(
+        F.concat(F.lit("["), json_text, F.lit("]")),
+        "array<struct<quantity: string, unit_price: string>>",
+        {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"},
     )
-    not_json = json_text.isNull() | (F.trim(json_text) == F.lit("")) | loose["_corrupt_record"].isNotNull()
+    loose = F.get(objects, F.lit(0))
+    not_json = F.coalesce(F.size(objects) != 1, F.lit(True)) | loose.isNull()
     quantity_given = loose["quantity"].isNotNull()
     price_given = loose["unit_price"].isNotNull()
     structured = [json_text.rlike(_key_value(f, r"(\[|\{|true\b|false\b)")) for f in _TEXT_FIELDS]

@@ -52,7 +52,7 @@ def parse_feed_time(text: Column) -> Column:
     The year has four digits, month and day two, the hour one or two, the minutes
     two, and nothing else may follow. Impossible dates and times give NULL.
     """
-    pattern = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{1,2}):([0-9]{2})$"
+    pattern = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{1,2}):([0-9]{2})\z"
 
     def part(i: int) -> Column:
         return F.regexp_extract(text, pattern, i).try_cast("int")

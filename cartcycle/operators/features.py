@@ -322,13 +322,13 @@ def attach_country(lines: DataFrame, mart: DataFrame) -> DataFrame:
     return latest.join(customers, K, "left_semi").select(F.col(K).alias("customer_id"), "country")
 
 
-def approx_distinct_counts(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimates of distinct invoices and items per customer.
+def approx_distinct_counts(lines: DataFrame) -> DataFrame:
+    """HyperLogLog sketch estimates of distinct invoices and items per customer.
 
     Distinct counts ignore repeated lines, so this reads the valid lines without
     the exact de-duplication; each task ships one fixed-size sketch per customer.
     """
     return lines.groupBy(K).agg(
-        F.approx_count_distinct("invoice_no", rsd).alias("approx_frequency"),
-        F.approx_count_distinct("stock_code", rsd).alias("approx_distinct_items"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("invoice_no", 12)).alias("approx_frequency"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("stock_code", 12)).alias("approx_distinct_items"),
     ).withColumnRenamed(K, "customer_id")

@@ -32,9 +32,9 @@ MESSAGES = "purchase_messages"
 CSV_ROWS = "invoice_csv"
 
 
-def message_topic(tables_dir: str) -> FileTopic:
-    """The invoice topic as kept in the tables folder: one file of Kafka records."""
-    return FileTopic(tables_dir, glob=f"{MESSAGES}.parquet")
+def message_topic(spark: SparkSession, tables_dir: str, out: str, max_messages: int = ingest.DEFAULT_MAX_MESSAGES) -> FileTopic:
+    """The invoice topic of the tables folder, laid out below ``out`` for streams of at most ``max_messages`` a batch."""
+    return ingest.segmented_topic(load_table(spark, tables_dir, MESSAGES), f"{out}/topic", max_messages)
 
 
 # ---------------------------------------------------------------- the transaction file
@@ -129,7 +129,7 @@ def csv_to_raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kafka_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the topic from the earliest offsets into a file table of (topic, partition, offset, text)."""
     out = run_dir(spark, "topic_payloads")
-    stream = ingest.topic_stream(spark, message_topic(tables_dir))
+    stream = ingest.topic_stream(spark, message_topic(spark, tables_dir, out))
     query = (
         stream.select("topic", "partition", "offset", decode_payload(F.col("value")).alias("json_str"))
         .writeStream.format("parquet")
@@ -166,7 +166,7 @@ def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill the raw table from the whole topic in one batch run."""
     table = f"{run_dir(spark, 'batch_ingest')}/raw"
-    ingest.raw_rows(message_topic(tables_dir).read(spark)).write.mode("append").parquet(table)
+    ingest.raw_rows(load_table(spark, tables_dir, MESSAGES)).write.mode("append").parquet(table)
     return spark.read.schema(RAW_SCHEMA).parquet(table)
 
 
@@ -187,7 +187,7 @@ def _ingest_run(spark, tables_dir, name, max_messages=ingest.DEFAULT_MAX_MESSAGE
     out = run_dir(spark, name)
     return ingest.run_ingest(
         spark,
-        message_topic(tables_dir),
+        message_topic(spark, tables_dir, out, max_messages),
         f"{out}/raw",
         f"{out}/checkpoint",
         max_messages=max_messages,
@@ -200,6 +200,14 @@ def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.read_batch_table(spark, run.table_path)
 
 
+def stream_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the topic with a stop after the first micro-batch and a restart from its checkpoint."""
+    out = run_dir(spark, "stream_resume")
+    limit = -(-load_table(spark, tables_dir, MESSAGES).count() // 4)  # several micro-batches, whatever the topic's size
+    topic = message_topic(spark, tables_dir, out, limit)
+    return ingest.resume_into_file_table(spark, topic, f"{out}/raw", f"{out}/checkpoint", limit)
+
+
 def stream_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _ingest_run(spark, tables_dir, "stream_batch_metrics")
     return ingest.read_batch_metrics(spark, run.metrics_path)
@@ -220,5 +228,5 @@ def stream_bounded_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def console_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "console_preview")
-    return ingest.run_preview(spark, message_topic(tables_dir), f"{out}/preview", f"{out}/checkpoint")
+    return ingest.run_preview(spark, message_topic(spark, tables_dir, out), f"{out}/preview", f"{out}/checkpoint")
 

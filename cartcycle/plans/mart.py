@@ -73,7 +73,9 @@ def describe_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    published = customer_mart(spark, tables_dir)
+    out = run_dir(spark, "mart_audit")
+    publish_mart(build_mart(spark, tables_dir), f"{out}/mart", _serving_for(out))
+    published = read_parquet(spark, f"{out}/mart")  # as stored, so that a wrong schema shows
     for name, kind in audit.schema_report(published):
         log.info("mart column %s %s", name, kind)
     for row in audit.describe_intervals(published).collect():
@@ -112,11 +114,17 @@ def eval_r2(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the cycle model
 
-# Models fitted in this process, by (application, tables folder, population).
-# Jobs that only consume a fitted model reuse it instead of fitting it again.
+# Models fitted in this process, by (application, tables folder, state of the raw files, population).
+# Jobs that only consume a fitted model reuse it until the raw table changes.
 _FITTED: dict[tuple, tuple[PipelineModel, str, DataFrame]] = {}
 
 
+def _raw_state(spark: SparkSession, tables_dir: str) -> tuple:
+    """Changes whenever the raw table's files do."""
+    files = load_table(spark, tables_dir, RAW).groupBy("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").count()
+    return tuple(files.agg(F.count("*"), F.sum("count"), F.bit_xor(F.xxhash64(*files.columns))).first())
+
+
 def _published_mart(spark, tables_dir) -> DataFrame:
     out = run_dir(spark, "mart_for_training")
     return publish_mart(build_mart(spark, tables_dir), f"{out}/mart", _serving_for(out))
@@ -124,7 +132,7 @@ def _published_mart(spark, tables_dir) -> DataFrame:
 
 def fitted_cycle_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, str, DataFrame]:
     """The cycle model fitted on the training split of the published mart, its saved path and the mart."""
-    key = (spark.sparkContext.applicationId, tables_dir, "all")
+    key = (spark.sparkContext.applicationId, tables_dir, _raw_state(spark, tables_dir), "all")
     if key not in _FITTED:
         mart = _published_mart(spark, tables_dir)
         split = modeling.with_split(mart)
@@ -189,10 +197,13 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _evaluate(model, modeling.with_split(mart))
 
 
-def refresh_and_retrain_run(spark: SparkSession, tables_dir: str, min_rows: int = 10) -> dict:
-    """Rebuild and publish the mart; retrain on repeat buyers when there are at least ``min_rows``."""
-    key = (spark.sparkContext.applicationId, tables_dir, "repeat")
-    if key in _FITTED:
+def refresh_and_retrain_run(spark: SparkSession, tables_dir: str, min_rows: int = 10, reuse: bool = False) -> dict:
+    """Rebuild and publish the mart; retrain on repeat buyers when there are at least ``min_rows``.
+
+    With ``reuse``, an earlier run of this application over the same raw files is taken instead.
+    """
+    key = (spark.sparkContext.applicationId, tables_dir, _raw_state(spark, tables_dir), "repeat")
+    if reuse and key in _FITTED:
         model, path, mart = _FITTED[key]
     else:
         out = run_dir(spark, "refresh_and_retrain")
@@ -207,7 +218,7 @@ def refresh_and_retrain_run(spark: SparkSession, tables_dir: str, min_rows: int
             path = f"{out}/model"
             modeling.save_model(model, path)
         _FITTED[key] = (model, path, mart)
-    return {"model": model, "model_path": path, "mart": mart, "serving": SERVING_TABLE}
+    return {"model": model, "model_path": path, "mart": mart}
 
 
 def refresh_and_retrain(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,12 +266,11 @@ def prediction_record(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = refresh_and_retrain_run(spark, tables_dir)
+    run = refresh_and_retrain_run(spark, tables_dir, reuse=True)
     if run["model_path"] is None:
         raise RuntimeError("too few repeat buyers to train the cycle model; nothing to score with")
     model = modeling.load_model(run["model_path"])
-    mart = spark.table(run["serving"])
-    return scoring.score_requests(load_table(spark, tables_dir, "score_requests"), mart, model)
+    return scoring.score_requests(load_table(spark, tables_dir, "score_requests"), run["mart"], model)
 
 
 def customer_grade(spark: SparkSession, tables_dir: str) -> DataFrame:

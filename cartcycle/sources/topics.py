@@ -54,26 +54,23 @@ class KafkaTopic:
 class FileTopic:
     """A topic kept as Parquet files in one folder, one file per log segment.
 
-    A stream takes ``files_per_trigger`` segments per micro-batch, so a segment
-    size at most the message limit caps every micro-batch.
+    A stream takes ``segments_per_batch`` segments per micro-batch; together they
+    hold at most as many messages as a micro-batch may take.
     """
 
     path: str
     topic: str = DEFAULT_TOPIC
-    glob: str | None = None
+    segments_per_batch: int = 1
 
-    def _reader_options(self) -> dict[str, str]:
-        return {"pathGlobFilter": self.glob} if self.glob else {}
-
-    def read_stream(self, spark: SparkSession, files_per_trigger: int = 1) -> DataFrame:
+    def read_stream(self, spark: SparkSession) -> DataFrame:
         return (
             spark.readStream.schema(TOPIC_SCHEMA)
-            .options(**self._reader_options(), maxFilesPerTrigger=str(files_per_trigger))
+            .option("maxFilesPerTrigger", str(self.segments_per_batch))
             .parquet(self.path)
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(TOPIC_SCHEMA).options(**self._reader_options()).parquet(self.path)
+        return spark.read.schema(TOPIC_SCHEMA).parquet(self.path)
 
     def publish(self, messages: DataFrame, records_per_segment: int = 500_000) -> None:
         """Append (key, value) rows as new segments of at most ``records_per_segment`` messages."""

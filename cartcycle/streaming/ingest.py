@@ -34,6 +34,8 @@ METRICS_SCHEMA = "batch_id bigint, row_count bigint, duration_seconds double"
 
 # Back-pressure: the most messages one micro-batch takes.
 DEFAULT_MAX_MESSAGES = 500_000
+# Segments that share the limit of one micro-batch, so that they can be read in parallel.
+SEGMENTS_PER_BATCH = 8
 # How long a bounded run may take before it is stopped.
 DEFAULT_TIME_BUDGET_SECONDS = 3600
 
@@ -45,24 +47,34 @@ def raw_rows(messages: DataFrame) -> DataFrame:
     )
 
 
+def segmented_topic(messages: DataFrame, folder: str, max_messages: int = DEFAULT_MAX_MESSAGES) -> FileTopic:
+    """Lay topic records out in segments, so that a micro-batch never exceeds ``max_messages``.
+
+    A micro-batch takes ``SEGMENTS_PER_BATCH`` segments, which share the limit
+    and are read in parallel, however the records were stored before.
+    """
+    most = max(1, max_messages // SEGMENTS_PER_BATCH)
+    messages.write.option("maxRecordsPerFile", str(most)).parquet(folder)
+    return FileTopic(folder, segments_per_batch=SEGMENTS_PER_BATCH)
+
+
 def topic_stream(spark: SparkSession, topic, max_messages: int = DEFAULT_MAX_MESSAGES) -> DataFrame:
     """Subscribe from the earliest offsets with at most ``max_messages`` per micro-batch.
 
-    Kafka caps the offsets per trigger; a file topic takes one segment per
-    trigger, and its segments hold at most the limit.
+    Kafka caps the offsets per trigger. A file topic takes a fixed
+    number of segments, which ``segmented_topic`` sizes to the limit.
     """
     if isinstance(topic, KafkaTopic):
         return topic.read_stream(spark, max_messages)
-    return topic.read_stream(spark, files_per_trigger=1)
+    return topic.read_stream(spark)
 
 
 class ParquetBatchSink:
     """foreachBatch sink: idempotent per-batch folders plus a per-batch metrics table."""
 
-    def __init__(self, table_path: str, metrics_path: str, max_rows: int | None = None):
+    def __init__(self, table_path: str, metrics_path: str):
         self.table_path = table_path
         self.metrics_path = metrics_path
-        self.max_rows = max_rows
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
@@ -70,8 +82,6 @@ class ParquetBatchSink:
         counted = batch.observe(seen, F.count(F.lit(1)).alias("rows"))
         counted.write.mode("overwrite").parquet(f"{self.table_path}/batch_id={batch_id}")
         rows = int(seen.get["rows"])
-        if self.max_rows is not None and rows > self.max_rows:
-            raise RuntimeError(f"micro-batch {batch_id} held {rows} messages, above the limit {self.max_rows}")
         elapsed = time.monotonic() - started
         metrics = batch.sparkSession.createDataFrame([(batch_id, rows, elapsed)], METRICS_SCHEMA)
         metrics.coalesce(1).write.mode("overwrite").parquet(f"{self.metrics_path}/batch={batch_id}")
@@ -120,7 +130,7 @@ def run_ingest(
     start in rate-limited micro-batches, then ends by itself.
     """
     metrics_path = f"{table_path}_batches"
-    sink = ParquetBatchSink(table_path, metrics_path, max_rows=max_messages)
+    sink = ParquetBatchSink(table_path, metrics_path)
     writer = (
         raw_rows(topic_stream(spark, topic, max_messages))
         .writeStream.foreachBatch(sink)

@@ -115,3 +115,18 @@ def test_csv_round_trip_keeps_text(spark, scratch):
         return tuple("" if v is None else v for v in r)
 
     assert sorted(norm(r) for r in back) == sorted(norm(r) for r in rows)
+
+
+def test_a_message_is_one_object_and_numbers_keep_their_spelling(spark):
+    texts = [
+        '{"customer_id": 10000383.0, "invoice_no": 536365}', '{"invoice_no":"1"} xyz', '{"invoice_no":"1"}{"invoice_no":"2"}',
+        "{'invoice_no':'1'}", '{"customer_id":"1.0E7"}', "[]", "", None,
+    ]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.e for r in rows.select("i", parse_event(F.col("t")).alias("e")).orderBy("i").collect()]
+    assert (got[0].customer_id, got[0].invoice_no, got[4].customer_id) == ("10000383.0", "536365", "1.0E7")
+    reasons = [r.p for r in rows.select("i", problem_reason(F.col("t")).alias("p")).orderBy("i").collect()]
+    for k in (1, 2, 3, 5, 6, 7):
+        assert got[k] is None or not any(v is not None for v in got[k])
+        assert reasons[k] == "not_json"
+    assert reasons[0] is None and reasons[4] is None

@@ -43,3 +43,12 @@ def test_restart_lands_every_message_once(spark, scratch):
     assert _multiset(out) == _multiset(raw)
     again = ingest.resume_into_file_table(spark, topic, f"{scratch}/raw", f"{scratch}/ckpt")
     assert _multiset(again) == _multiset(raw)
+
+
+def test_a_large_file_is_taken_in_batches_within_the_limit(spark, scratch):
+    raw, stored = _topic(spark, f"{scratch}/stored", per_segment=1000)
+    topic = ingest.segmented_topic(stored.read(spark), f"{scratch}/topic", max_messages=8)
+    run = ingest.run_ingest(spark, topic, f"{scratch}/raw", f"{scratch}/ckpt", max_messages=8)
+    assert _multiset(ingest.read_batch_table(spark, run.table_path)) == _multiset(raw)
+    rows = [m["row_count"] for m in ingest.read_batch_metrics(spark, run.metrics_path).collect()]
+    assert len(rows) > 1 and max(rows) <= 8
