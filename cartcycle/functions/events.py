@@ -73,15 +73,42 @@ def decode_payload(value: Column) -> Column:
     return value.cast("string")
 
 
+def _key_value(field: str, value_pattern: str) -> str:
+    """Regex for an event key followed by a value starting as given.
+
+    Quotes inside JSON strings are escaped, so an unescaped ``"key":`` can only
+    be the key itself, of the event or of an object inside it.
+    """
+    return r'"' + field + r'"\s*:\s*' + value_pattern
+
+
+def _kind(json_text: Column, field: str) -> Column:
+    """The JSON kind of an event field's value. It parses the message again, so ask only where in doubt."""
+    value = F.from_json(json_text, f"{field} variant", {"allowNonNumericNumbers": "true"})[field]
+    return F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+
+
+def _is_no_text(json_text: Column, field: str, value: Column) -> Column:
+    """Whether a text field holds an object, array or boolean, which reads like the text of one."""
+    in_doubt = value.rlike(r"^(\{|\[|true$|false$)")
+    return F.coalesce(F.when(in_doubt, _kind(json_text, field).isin("OBJECT", "ARRAY", "BOOLEAN")), F.lit(False))
+
+
+def _events(json_text: Column) -> Column:
+    """The text read as the elements of an array of events, so that a second object or trailing text shows."""
+    options = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+    return F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), ArrayType(EVENT_SCHEMA), options)
+
+
 def parse_event(json_text: Column) -> Column:
     """Parse JSON text against the event schema; anything but one JSON object gives a struct of NULLs.
 
     The text is read as the only element of an array, so a second object or
     trailing text makes it unreadable. Numbers in text fields keep the spelling
-    of the message: the parser would turn 10000383.0 into 1.0000383E7.
+    of the message: the parser would turn 10000383.0 into 1.0000383E7. Objects,
+    arrays and booleans in text fields give NULL.
     """
-    options = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
-    parsed = F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), ArrayType(EVENT_SCHEMA), options)
+    parsed = _events(json_text)
 
     def as_written(event: Column, field: StructField) -> Column:
         value = event[field.name]
@@ -89,7 +116,9 @@ def parse_event(json_text: Column) -> Column:
             return value
         written = F.regexp_extract(json_text, _key_value(field.name, r"(-?[0-9][0-9.eE+-]*)"), 1)
         same = written.try_cast("double") == value.try_cast("double")
-        return F.when(value.rlike(r"^-?[0-9.]+(E-?[0-9]+)?$") & same, written).otherwise(value)
+        return F.when(value.rlike(r"^-?[0-9.]+(E-?[0-9]+)?$") & same, written).when(
+            ~_is_no_text(json_text, field.name, value), value
+        )
 
     def spelled(event: Column) -> Column:
         return F.struct(*[as_written(event, f).alias(f.name) for f in EVENT_SCHEMA])
@@ -115,15 +144,6 @@ def event_to_raw_columns(event: str = "event") -> list[Column]:
 _TEXT_FIELDS = ["invoice_no", "stock_code", "description", "invoice_date", "customer_id", "country"]
 
 
-def _key_value(field: str, value_pattern: str) -> str:
-    """Regex for an event key followed by a value starting as given.
-
-    Quotes inside JSON strings are escaped, so an unescaped ``"key":`` can only
-    be the key itself.
-    """
-    return r'"' + field + r'"\s*:\s*' + value_pattern
-
-
 def problem_reason(json_text: Column) -> Column:
     """'not_json', 'bad_type', 'bad_date' or NULL for one message text.
 
@@ -134,26 +154,30 @@ def problem_reason(json_text: Column) -> Column:
     field. A date is bad when it is present and does not match the feed
     pattern.
     """
-    typed = parse_event(json_text)
-    # Text fields take any JSON value, so only text that is not one JSON object is corrupt.
-    objects = F.from_json(
+    # Quantity and price read as text tell a value of the wrong type from none.
+    given = F.from_json(
         F.concat(F.lit("["), json_text, F.lit("]")),
         "array<struct<quantity: string, unit_price: string>>",
         {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"},
     )
-    loose = F.get(objects, F.lit(0))
-    not_json = F.coalesce(F.size(objects) != 1, F.lit(True)) | loose.isNull()
-    quantity_given = loose["quantity"].isNotNull()
-    price_given = loose["unit_price"].isNotNull()
-    structured = [json_text.rlike(_key_value(f, r"(\[|\{|true\b|false\b)")) for f in _TEXT_FIELDS]
-    bad_type = (
-        (quantity_given & typed["quantity"].isNull())
-        | (price_given & (typed["unit_price"].isNull() | json_text.rlike(_key_value("unit_price", '"'))))
-        | F.greatest(*structured)
-    )
-    date_text = typed["invoice_date"]
-    bad_date = date_text.isNotNull() & parse_feed_time(date_text).isNull()
-    return F.when(not_json, F.lit("not_json")).when(bad_type, F.lit("bad_type")).when(bad_date, F.lit("bad_date"))
+
+    def reason(parsed: Column) -> Column:
+        typed, loose = F.get(parsed["events"], F.lit(0)), F.get(parsed["given"], F.lit(0))
+        not_json = F.coalesce(F.size(parsed["given"]) != 1, F.lit(True)) | loose.isNull()
+        price = typed["unit_price"]
+        finite = F.abs(price) < F.lit(float("inf"))  # NaN is above infinity; only such words can be quoted
+        quoted_price = F.coalesce(F.when(~finite, _kind(json_text, "unit_price") == F.lit("STRING")), F.lit(False))
+        bad_type = (
+            (loose["quantity"].isNotNull() & typed["quantity"].isNull())
+            | (loose["unit_price"].isNotNull() & (price.isNull() | quoted_price))
+            | F.greatest(*[_is_no_text(json_text, f, typed[f]) for f in _TEXT_FIELDS])
+        )
+        date_text = typed["invoice_date"]
+        bad_date = date_text.isNotNull() & parse_feed_time(date_text).isNull()
+        return F.when(not_json, F.lit("not_json")).when(bad_type, F.lit("bad_type")).when(bad_date, F.lit("bad_date"))
+
+    # Bound as an array element, the parsed message is read once, not at every mention.
+    return F.transform(F.array(F.struct(_events(json_text).alias("events"), given.alias("given"))), reason)[0]
 
 
 def with_problem_reason(messages: DataFrame, text: str = "json_str") -> DataFrame:

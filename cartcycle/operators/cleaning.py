@@ -77,18 +77,9 @@ def valid_lines(raw: DataFrame, keep_anonymous: bool = False) -> DataFrame:
     return raw.select(*RAW_COLUMNS).where(is_sale() & is_positive() & who).withColumn(CUSTOMER_KEY, key)
 
 
-def clean_lines(raw: DataFrame, keep_anonymous: bool = False, colocate: bool = False) -> DataFrame:
-    """Distinct valid lines with ``customer_key`` and ``total_amount``.
-
-    With ``colocate`` the lines are first hash-partitioned on (customer_key,
-    invoice_no): the de-duplication and every per-invoice roll-up after it then
-    run without another exchange, and a hot customer still spreads over its
-    invoices.
-    """
-    lines = valid_lines(raw, keep_anonymous)
-    if colocate:
-        lines = lines.repartition(CUSTOMER_KEY, "invoice_no")
-    return line_amount(lines.dropDuplicates([*RAW_COLUMNS, CUSTOMER_KEY]))
+def clean_lines(raw: DataFrame, keep_anonymous: bool = False) -> DataFrame:
+    """Distinct valid lines with ``customer_key`` and ``total_amount``."""
+    return line_amount(valid_lines(raw, keep_anonymous).dropDuplicates([*RAW_COLUMNS, CUSTOMER_KEY]))
 
 
 def clean_transactions(raw: DataFrame, keep_anonymous: bool = False) -> DataFrame:
@@ -96,11 +87,11 @@ def clean_transactions(raw: DataFrame, keep_anonymous: bool = False) -> DataFram
     return clean_lines(raw, keep_anonymous).select(*RAW_COLUMNS, "total_amount")
 
 
-def cleaning_summary(raw: DataFrame, mart: DataFrame) -> DataFrame:
+def cleaning_summary(raw: DataFrame, customers: DataFrame) -> DataFrame:
     """Lines surviving each cleaning step in turn, and the customers reaching the mart.
 
-    One pass over the distinct rows counts the three filter stages; raw and mart
-    counts are scalar subqueries of the same one-row result.
+    One pass over the distinct rows counts the three filter stages; the raw and
+    customer counts are scalar subqueries of the same one-row result.
     """
     sale = is_sale()
     positive = sale & is_positive()
@@ -118,5 +109,5 @@ def cleaning_summary(raw: DataFrame, mart: DataFrame) -> DataFrame:
         "after_cancellations",
         "after_nonpositive",
         "clean_lines",
-        mart.agg(F.count(F.lit(1))).scalar().alias("mart_customers"),
+        customers.agg(F.count(F.lit(1))).scalar().alias("mart_customers"),
     )

@@ -10,9 +10,9 @@ gathers one customer's lines or order points into one task:
   (last day - first day) / (points - 1) and the deviation comes from exact
   integer sums, so the only window runs over customer-days, which are bounded
   by the calendar rather than by the data volume.
-* The per-point previous-purchase window is partitioned by (customer, day); the
-  first point of each day takes the last time of the customer's previous active
-  day from a customer-day table.
+* The previous-purchase window runs over a customer's distinct times of one day,
+  not over invoices; the first time of each day follows the last one of the
+  customer's previous active day, taken from a customer-day table.
 """
 
 from __future__ import annotations
@@ -28,10 +28,6 @@ from cartcycle.schemas import MART_COLUMNS
 
 K = CUSTOMER_KEY
 
-# Line amounts are summed as exact decimals, so the spend does not depend on the
-# order in which partitions are added up.
-_AMOUNT = "decimal(38,10)"
-
 
 def _public_key(keep_anonymous: bool = False) -> Column:
     key = F.col(K)
@@ -55,7 +51,7 @@ def order_point_rollup(lines: DataFrame) -> DataFrame:
     """One row per order point (customer, invoice, time) with its line count and spend."""
     return lines.groupBy(K, "invoice_no", "invoice_date").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.sum(F.col("total_amount").cast(_AMOUNT)).alias("amount"),
+        F.sum("total_amount").alias("amount"),
     )
 
 
@@ -144,8 +140,8 @@ class MartInputs:
     ``valid`` holds the rows passing every cleaning rule, repeats kept: distinct
     counts, maxima and order points do not change under repeats, so they are
     partially aggregated straight from the scan. ``lines`` holds the distinct
-    valid lines for the sums and means, hash-partitioned on (customer, invoice)
-    so that the de-duplication and the per-invoice roll-up share one exchange.
+    valid lines for the sums and means; copies are dropped within each task
+    before the exchange, so a much repeated invoice does not land in one task.
     ``points`` holds the distinct (customer, invoice, time) order points.
     """
 
@@ -155,9 +151,7 @@ class MartInputs:
         if self.as_of is not None:
             raw = raw.where(F.col("invoice_date") < F.lit(self.as_of))
         self.valid = valid_lines(raw, keep_anonymous)
-        self.lines = line_amount(
-            self.valid.repartition(K, "invoice_no").dropDuplicates([*RAW_COLUMNS, K])
-        )
+        self.lines = line_amount(self.valid.dropDuplicates([*RAW_COLUMNS, K]))
         self.points = self.valid.select(K, "invoice_no", "invoice_date").distinct()
 
     def reference_day(self) -> Column:
@@ -188,7 +182,7 @@ def reference_date(lines: DataFrame) -> DataFrame:
 
 def rfm_features(inputs: MartInputs) -> DataFrame:
     """Recency, frequency, spend and average order value per customer with a clean line."""
-    monetary = F.col("amount").cast("double")
+    monetary = F.col("amount")
     return inputs.rollup().select(
         _public_key(inputs.keep_anonymous),
         (inputs.reference_day() - F.col("last_day")).cast("int").alias("recency"),
@@ -198,13 +192,25 @@ def rfm_features(inputs: MartInputs) -> DataFrame:
     )
 
 
-def habit_features(inputs: MartInputs) -> DataFrame:
-    """Mean shopping hour and weekend share over lines, and distinct items, per customer."""
-    return inputs.rollup().join(inputs.items(), K).select(
+def shopping_times(inputs: MartInputs) -> DataFrame:
+    """Mean shopping hour and weekend share over the lines of each customer."""
+    return inputs.rollup().select(
         _public_key(inputs.keep_anonymous),
         (F.col("hour_sum") / F.col("hour_lines")).alias("avg_shopping_hour"),
         (F.col("weekend_lines") / F.col("n_lines")).alias("weekend_purchase_ratio"),
-        F.col("distinct_item_count"),
+    )
+
+
+def distinct_items(inputs: MartInputs) -> DataFrame:
+    """Distinct items per customer."""
+    return inputs.items().select(_public_key(inputs.keep_anonymous), "distinct_item_count")
+
+
+def habit_features(inputs: MartInputs) -> DataFrame:
+    """Mean shopping hour, weekend share and distinct items per customer."""
+    same = F.col("t.customer_id").eqNullSafe(F.col("i.customer_id"))
+    return shopping_times(inputs).alias("t").join(distinct_items(inputs).alias("i"), same).select(
+        "t.*", "i.distinct_item_count"
     )
 
 
@@ -228,22 +234,28 @@ def previous_purchase(points: DataFrame) -> DataFrame:
     """Each order point with the time of the customer's previous dated point.
 
     Dated points are ordered by time, then invoice number. Points without a time
-    get NULL and take no part in the order.
+    get NULL and take no part in the order. Of the invoices of one time all but
+    the first follow that same time, so only distinct times need an order.
     """
-    day = utc_day(F.col("invoice_date"))
-    dated = points.where(F.col("invoice_date").isNotNull()).withColumn("_day", day)
-    within_day = Window.partitionBy("customer_id", "_day").orderBy("invoice_date", "invoice_no")
-    dated = dated.withColumn("_prev_same_day", F.lag("invoice_date").over(within_day))
-    day_ends = dated.groupBy("customer_id", "_day").agg(F.max("invoice_date").alias("_day_end"))
+    dated = points.where(F.col("invoice_date").isNotNull())
+    times = dated.groupBy("customer_id", "invoice_date").agg(F.min("invoice_no").alias("_first_invoice"))
+    times = times.withColumn("_day", utc_day(F.col("invoice_date")))
+    within_day = Window.partitionBy("customer_id", "_day").orderBy("invoice_date")
+    day_ends = times.groupBy("customer_id", "_day").agg(F.max("invoice_date").alias("_day_end"))
     across_days = Window.partitionBy("customer_id").orderBy("_day")
     day_ends = day_ends.select(
         "customer_id", "_day", F.lag("_day_end").over(across_days).alias("_prev_day_end")
     )
-    linked = dated.join(day_ends, ["customer_id", "_day"]).select(
+    times = times.withColumn("_prev_same_day", F.lag("invoice_date").over(within_day)).join(
+        day_ends, ["customer_id", "_day"]
+    )
+    linked = dated.join(times, ["customer_id", "invoice_date"]).select(
         "customer_id",
         "invoice_no",
         "invoice_date",
-        F.coalesce("_prev_same_day", "_prev_day_end").alias("prev_invoice_date"),
+        F.when(F.col("invoice_no") == F.col("_first_invoice"), F.coalesce("_prev_same_day", "_prev_day_end"))
+        .otherwise(F.col("invoice_date"))
+        .alias("prev_invoice_date"),
     )
     undated = points.where(F.col("invoice_date").isNull()).select(
         "customer_id", "invoice_no", "invoice_date", F.lit(None).cast("timestamp").alias("prev_invoice_date")
@@ -277,7 +289,7 @@ def fill_interval_nulls(intervals: DataFrame) -> DataFrame:
 
 def customer_mart_from_inputs(inputs: MartInputs) -> DataFrame:
     """One row per customer with a dated clean line, in the mart's column order."""
-    monetary = F.col("amount").cast("double")
+    monetary = F.col("amount")
     mart = (
         inputs.rollup()
         .where(F.col("last_day").isNotNull())
@@ -310,16 +322,21 @@ def customer_mart(raw: DataFrame, as_of=None, keep_anonymous: bool = False) -> D
     return customer_mart_from_inputs(MartInputs(raw, as_of, keep_anonymous))
 
 
-def attach_country(lines: DataFrame, mart: DataFrame) -> DataFrame:
+def mart_customers(lines: DataFrame) -> DataFrame:
+    """The keys of the customers in the mart: those with a dated valid line."""
+    return lines.where(F.col("invoice_date").isNotNull()).select(F.col(K).alias("customer_id")).distinct()
+
+
+def attach_country(lines: DataFrame) -> DataFrame:
     """The country of each mart customer's latest clean line.
 
     Latest by invoice time (NULL lowest), then invoice number, then country text.
     """
     latest = lines.groupBy(K).agg(
-        F.max_by("country", F.struct("invoice_date", "invoice_no", "country")).alias("country")
+        F.max("invoice_date").alias("last_time"),
+        F.max_by("country", F.struct("invoice_date", "invoice_no", "country")).alias("country"),
     )
-    customers = mart.select(F.col("customer_id").alias(K))
-    return latest.join(customers, K, "left_semi").select(F.col(K).alias("customer_id"), "country")
+    return latest.where(F.col("last_time").isNotNull()).select(F.col(K).alias("customer_id"), "country")
 
 
 def approx_distinct_counts(lines: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def cast_customer_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cleaning_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
-    return cleaning.cleaning_summary(raw, features.customer_mart(raw))
+    return cleaning.cleaning_summary(raw, features.mart_customers(cleaning.valid_lines(raw)))
 
 
 def reference_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,20 +121,16 @@ def habit_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.habit_features(features.MartInputs(_raw(spark, tables_dir)))
 
 
-def _habit_column(spark, tables_dir, name) -> DataFrame:
-    return habit_features(spark, tables_dir).select("customer_id", name)
-
-
 def avg_shopping_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _habit_column(spark, tables_dir, "avg_shopping_hour")
+    return features.shopping_times(features.MartInputs(_raw(spark, tables_dir))).drop("weekend_purchase_ratio")
 
 
 def weekend_purchase_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _habit_column(spark, tables_dir, "weekend_purchase_ratio")
+    return features.shopping_times(features.MartInputs(_raw(spark, tables_dir))).drop("avg_shopping_hour")
 
 
 def distinct_item_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _habit_column(spark, tables_dir, "distinct_item_count")
+    return features.distinct_items(features.MartInputs(_raw(spark, tables_dir)))
 
 
 def approx_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,8 +138,7 @@ def approx_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attach_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = _raw(spark, tables_dir)
-    return features.attach_country(cleaning.valid_lines(raw), features.customer_mart(raw))
+    return features.attach_country(cleaning.valid_lines(_raw(spark, tables_dir)))
 
 
 def customer_mart_keep_anonymous(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,11 +153,6 @@ def customer_mart_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.customer_mart(_raw(spark, tables_dir), as_of=AS_OF)
 
 
-def customer_mart_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The mart computed from the raw table, without publishing it."""
-    return features.customer_mart(_raw(spark, tables_dir))
-
-
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cartcycle.operators.audit import null_counts as count_nulls
 

@@ -23,7 +23,7 @@ _SALE = "invoice_no IS NOT NULL AND NOT starts_with(invoice_no, 'C')"
 _POSITIVE = "quantity > 0 AND unit_price > 0 AND lower(CAST(unit_price AS VARCHAR)) <> 'nan'"
 
 
-def _clean(keep_anonymous: bool = False, as_of: str | None = None) -> str:
+def clean_lines_cte(keep_anonymous: bool = False, as_of: str | None = None) -> str:
     who = "customer_id IS NOT NULL" if keep_anonymous else "customer_key IS NOT NULL"
     when = f" AND invoice_date < TIMESTAMPTZ '{as_of}'" if as_of else ""
     return f"""
@@ -77,7 +77,7 @@ per_customer AS (
 def _mart(keep_anonymous: bool = False, as_of: str | None = None) -> str:
     reference = f"DATE '{as_of[:10]}'" if as_of else "(SELECT max(CAST(utc_time AS DATE)) FROM clean)"
     return (
-        _clean(keep_anonymous, as_of)
+        clean_lines_cte(keep_anonymous, as_of)
         + _gaps_cte()
         + _per_customer_cte()
         + f"""
@@ -98,7 +98,7 @@ WHERE p.last_day IS NOT NULL"""
     )
 
 
-CLEAN_TRANSACTIONS_SQL = _clean() + f"\nSELECT {_RAW}, total_amount FROM clean"
+CLEAN_TRANSACTIONS_SQL = clean_lines_cte() + f"\nSELECT {_RAW}, total_amount FROM clean"
 
 DEDUPE_LINES_SQL = f"SELECT DISTINCT {_RAW} FROM raw_purchases"
 
@@ -112,10 +112,10 @@ LINE_AMOUNT_SQL = f"SELECT {_RAW}, CAST(quantity * unit_price AS DOUBLE) AS tota
 
 CAST_CUSTOMER_ID_SQL = f"SELECT DISTINCT customer_id, {_key('customer_id')} AS customer_key FROM raw_purchases"
 
-REFERENCE_DATE_SQL = _clean() + """
+REFERENCE_DATE_SQL = clean_lines_cte() + """
 SELECT max(invoice_date) AS reference_ts, max(CAST(utc_time AS DATE)) AS reference_day FROM clean"""
 
-RFM_FEATURES_SQL = _clean() + _per_customer_cte() + """
+RFM_FEATURES_SQL = clean_lines_cte() + _per_customer_cte() + """
 SELECT customer_key AS customer_id,
        CAST(date_diff('day', last_day, (SELECT max(CAST(utc_time AS DATE)) FROM clean)) AS INTEGER) AS recency,
        frequency, monetary, monetary / frequency AS avg_order_value
@@ -126,10 +126,10 @@ FREQUENCY_SQL = f"SELECT customer_id, frequency FROM ({RFM_FEATURES_SQL})"
 MONETARY_SQL = f"SELECT customer_id, monetary FROM ({RFM_FEATURES_SQL})"
 AVG_ORDER_VALUE_SQL = f"SELECT customer_id, avg_order_value FROM ({RFM_FEATURES_SQL})"
 
-ORDER_POINTS_SQL = _clean() + """
+ORDER_POINTS_SQL = clean_lines_cte() + """
 SELECT DISTINCT customer_key AS customer_id, invoice_no, invoice_date FROM clean"""
 
-PREVIOUS_PURCHASE_SQL = _clean() + """,
+PREVIOUS_PURCHASE_SQL = clean_lines_cte() + """,
 points AS (SELECT DISTINCT customer_key, invoice_no, invoice_date FROM clean)
 SELECT customer_key AS customer_id, invoice_no, invoice_date,
        lag(invoice_date) OVER (PARTITION BY customer_key ORDER BY invoice_date, invoice_no) AS prev_invoice_date
@@ -143,7 +143,7 @@ SELECT customer_id, invoice_no, invoice_date,
                       CAST(timezone('UTC', invoice_date) AS DATE)) AS INTEGER) AS days_since_last_purchase
 FROM ({PREVIOUS_PURCHASE_SQL})"""
 
-INTERVAL_FEATURES_SQL = _clean() + _gaps_cte() + """
+INTERVAL_FEATURES_SQL = clean_lines_cte() + _gaps_cte() + """
 SELECT c.customer_key AS customer_id,
        i.avg_gap AS avg_purchase_interval,
        i.std_gap AS std_purchase_interval,
@@ -161,13 +161,13 @@ AVG_PURCHASE_INTERVAL_SQL = f"SELECT customer_id, avg_purchase_interval FROM ({F
 STD_PURCHASE_INTERVAL_SQL = f"SELECT customer_id, std_purchase_interval FROM ({FILL_INTERVAL_NULLS_SQL})"
 LAST_PURCHASE_INTERVAL_SQL = f"SELECT customer_id, last_purchase_interval FROM ({FILL_INTERVAL_NULLS_SQL})"
 
-LINE_TIME_FEATURES_SQL = _clean() + f"""
+LINE_TIME_FEATURES_SQL = clean_lines_cte() + f"""
 SELECT {_RAW},
        CAST(hour(utc_time) AS INTEGER) AS order_hour,
        CASE WHEN dayofweek(utc_time) IN (0, 6) THEN 1 ELSE 0 END AS is_weekend
 FROM clean"""
 
-HABIT_FEATURES_SQL = _clean() + _per_customer_cte() + """
+HABIT_FEATURES_SQL = clean_lines_cte() + _per_customer_cte() + """
 SELECT customer_key AS customer_id, avg_hour AS avg_shopping_hour,
        weekend AS weekend_purchase_ratio, items AS distinct_item_count
 FROM per_customer"""
@@ -192,7 +192,7 @@ SELECT (SELECT count(*) FROM raw_purchases) AS raw_lines,
        (SELECT count(*) FROM ({CUSTOMER_MART_SQL})) AS mart_customers
 FROM d"""
 
-ATTACH_COUNTRY_SQL = _clean() + f""",
+ATTACH_COUNTRY_SQL = clean_lines_cte() + f""",
 ranked AS (
     SELECT customer_key, country,
            row_number() OVER (PARTITION BY customer_key

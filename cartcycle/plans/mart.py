@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcycle.operators import audit, features, modeling, scoring
+from cartcycle.operators.cleaning import valid_lines
 from cartcycle.schemas import CYCLE_TARGET, MART_SCHEMA
 from cartcycle.session import run_dir
 from cartcycle.sources.files import read_parquet, write_parquet
@@ -30,6 +31,13 @@ def build_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.customer_mart(load_table(spark, tables_dir, RAW))
 
 
+def written_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mart computed once and written, for jobs that go over it several times."""
+    path = f"{run_dir(spark, 'mart')}/mart"
+    write_parquet(build_mart(spark, tables_dir), path)
+    return read_parquet(spark, path, MART_SCHEMA)
+
+
 def publish_mart(mart: DataFrame, parquet_path: str, serving) -> DataFrame:
     """Overwrite the Parquet copy, then the serving copy from the written rows; return the written rows."""
     write_parquet(mart, parquet_path)
@@ -48,12 +56,13 @@ def customer_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_mart(spark, tables_dir).agg(F.count(F.lit(1)).alias("customers"))
+    customers = features.mart_customers(valid_lines(load_table(spark, tables_dir, RAW)))
+    return customers.agg(F.count(F.lit(1)).alias("customers"))
 
 
 def mart_parquet_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "mart_parquet_roundtrip")
-    mart = build_mart(spark, tables_dir)
+    mart = written_mart(spark, tables_dir)
     write_parquet(mart, f"{out}/mart")
     write_parquet(mart, f"{out}/mart")
     return read_parquet(spark, f"{out}/mart")
@@ -62,7 +71,7 @@ def mart_parquet_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mart_jdbc_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "mart_serving_sink")
     serving = _serving_for(out)
-    mart = build_mart(spark, tables_dir)
+    mart = written_mart(spark, tables_dir)
     serving.publish(mart)
     serving.publish(mart)
     return serving.read(spark)
@@ -274,5 +283,5 @@ def score_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
-    graded, _ = modeling.customer_grades(build_mart(spark, tables_dir), load_table(spark, tables_dir, "grade_labels"))
+    graded, _ = modeling.customer_grades(written_mart(spark, tables_dir), load_table(spark, tables_dir, "grade_labels"))
     return graded.drop("is_test")

@@ -50,6 +50,15 @@ def test_message_edge_cases(spark):
     assert rows[2]["quantity"] is None and rows[3]["quantity"] is None
 
 
+def test_text_fields_take_no_objects_or_booleans(spark):
+    # Made-up messages.
+    texts = ['{"country": true, "description": {"a": 1}, "stock_code": [1]}', '{"country": "true", "description": "{a}"}']
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    odd, plain = [r["e"] for r in df.select(parse_event(F.col("v")).alias("e")).collect()]
+    assert all(odd[c] is None for c in EVENT_COLUMNS)
+    assert plain["country"] == "true" and plain["description"] == "{a}"
+
+
 def test_problem_reasons(spark):
     # Made-up messages, one per kind of problem.
     cases = {
@@ -60,6 +69,8 @@ def test_problem_reasons(spark):
         '{"unit_price": "3.5"}': "bad_type",
         '{"description": {"a": 1}}': "bad_type",
         '{"country": true}': "bad_type",
+        '{"unit_price": "NaN"}': "bad_type",
+        '{"country": "true", "extra": {"country": true, "unit_price": "3"}, "unit_price": NaN}': None,
         '{"invoice_date": "2025-12-01 08:26:00"}': "bad_date",
         '{"invoice_no": 123, "unit_price": NaN, "invoice_date": "2025-12-01 8:26", "extra": [1]}': None,
         '{"description": "has \\"country\\": true inside", "quantity": null}': None,

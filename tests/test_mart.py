@@ -128,7 +128,7 @@ def test_attach_country_takes_latest_line(spark):
     raw = raw_frame(spark, rows).withColumn(
         "country", F.when(F.col("invoice_no") == "2", "Later").otherwise("Earlier")
     )
-    out = features.attach_country(cleaning.valid_lines(raw), features.customer_mart(raw)).collect()
+    out = features.attach_country(cleaning.valid_lines(raw)).collect()
     assert [(r["customer_id"], r["country"]) for r in out] == [(8, "Later")]
 
 
@@ -138,3 +138,19 @@ def test_timestamp_parts_are_utc(spark):
 
     r = df.select(utc_hour(F.col("t")).alias("h"), is_weekend(F.col("t")).alias("w"), utc_day(F.col("t")).alias("d")).first()
     assert (r["h"], r["w"]) == (23, 1)
+
+
+def test_tiny_huge_and_infinite_prices_stay_in_the_mart(spark):
+    # Made-up prices at the ends of the double range.
+    prices = {1: 1e-12, 2: 1e30, 3: float("inf")}
+    raw = raw_frame(spark, [(str(k), "A", 1, "2011-01-01 09:00", p, str(k)) for k, p in prices.items()])
+    assert {r["customer_id"]: r["monetary"] for r in features.customer_mart(raw).collect()} == prices
+
+
+def test_invoices_of_one_time_follow_that_time(spark):
+    # Made-up order points of one customer: three at one time, one later that day, one the next day.
+    times = ["2011-01-01 09:00"] * 3 + ["2011-01-01 10:00", "2011-01-02 08:00"]
+    raw = raw_frame(spark, [(str(i), "A", 1, t, 1.0, "1") for i, t in enumerate(times)])
+    linked = features.previous_purchase(features.order_points(cleaning.clean_lines(raw))).orderBy("invoice_no").collect()
+    dates = [r["invoice_date"] for r in linked]
+    assert [r["prev_invoice_date"] for r in linked] == [None, *dates[:-1]]

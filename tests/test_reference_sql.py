@@ -2,18 +2,18 @@
 
 import pytest
 
-from cartcycle.plans import feed, feed_sql, lines, lines_sql, mart, mart_sql
+from cartcycle.plans import feed, feed_sql, insights, insights_sql, lines, lines_sql, mart, mart_sql
 from tests.compare import diff, duckdb_over
 
 TABLES = ["raw_purchases", "score_requests", "invoice_csv"]
 
 CASES = []
-for sql_module in (lines_sql, mart_sql, feed_sql):
+for sql_module in (lines_sql, mart_sql, feed_sql, insights_sql):
     for const in dir(sql_module):
         if const.endswith("_SQL") and not const.startswith("_"):
             name = const[: -len("_SQL")].lower()
-            job = getattr(mart, name, None) or getattr(lines, name, None) or getattr(feed, name, None)
-            if job is not None:
+            job = next((getattr(m, name) for m in (mart, lines, feed, insights) if hasattr(m, name)), None)
+            if job is not None and name not in {c[0] for c in CASES}:
                 CASES.append((name, job, getattr(sql_module, const)))
 
 
