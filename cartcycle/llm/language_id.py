@@ -82,6 +82,29 @@ def fit(rows: np.ndarray, languages: list[str], landmarks: int = 256, ridge: flo
     return LanguageModel(names, z, (whiten @ beta).astype(np.float32), (mean - centre @ beta).astype(np.float32))
 
 
+def _scores(rows: np.ndarray, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """The place of the likeliest language of each presence row, and its score."""
+    out = _scaled(rows) @ model.landmarks.T @ model.weights + model.bias
+    return out.argmax(axis=1), np.clip((1 + out.max(axis=1).astype(float)) / 2, 0, 1)
+
+
+def least_scores(rows: np.ndarray, languages: list[str], share: float, parts: int = 4) -> dict[str, float]:
+    """For each language, the score that all but ``share`` of its texts reach when the model has not seen them.
+
+    Each part of the rows is scored by a model of the others. A language that is never recognised has no limit.
+    """
+    names, part = np.array(languages), np.arange(len(languages)) % parts
+    reached: dict[str, list[float]] = {}
+    for k in range(parts):
+        own, others = part == k, part != k
+        if own.any() and others.any():
+            model = fit(rows[others], names[others].tolist())
+            for at, score, name in zip(*_scores(rows[own], model), names[own]):
+                if model.languages[at] == name:
+                    reached.setdefault(str(name), []).append(score)
+    return {name: float(np.quantile(scores, share)) for name, scores in reached.items()}
+
+
 def training_rows(docs: DataFrame, usable: Column, per_language: int = 500, most_languages: int = 200) -> tuple[np.ndarray, list[str]]:
     """Presence rows of about ``per_language`` texts of each language, chosen by a hash of their doc_id.
 
@@ -112,28 +135,31 @@ def predict(texts: list[str | None], model: LanguageModel | None, batch: int = 2
     for first in range(0, len(texts) if model else 0, batch):
         rows = [(k, p) for k, t in enumerate(texts[first : first + batch], first) if (p := presence(t)) is not None]
         if rows:
-            out = _scaled(np.array([p for _, p in rows])) @ model.landmarks.T @ model.weights + model.bias
-            for (k, _), at, value in zip(rows, out.argmax(axis=1), out.max(axis=1)):
-                best[k], score[k] = model.languages[at], min(1.0, max(0.0, (1 + float(value)) / 2))
+            for (k, _), at, value in zip(rows, *_scores(np.array([p for _, p in rows]), model)):
+                best[k], score[k] = model.languages[at], value
     return best, score
 
 
-def identify_languages(docs: DataFrame, usable: Column, per_language: int = 500) -> DataFrame:
+def identify_languages(docs: DataFrame, usable: Column, per_language: int = 500, unusual: float | None = None) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to the rows of ``docs`` (doc_id, text, lang and any more).
 
     The model learns from rows where ``usable`` holds, see ``training_rows``, and
     predicts from the text alone. A text that is null or has no letter gets
-    ``und`` and 0, as does every text if there is nothing to learn from.
+    ``und`` and 0, as does every text if there is nothing to learn from. With
+    ``unusual``, so does a text in none of the languages learnt, but it keeps its
+    score: one that only this share of the labelled texts fall below.
     Columns of these two names are replaced.
     """
     docs = docs.drop("lang_pred", "score")
     rows, languages = training_rows(docs, usable, per_language)
     model = docs.sparkSession.sparkContext.broadcast(fit(rows, languages) if languages else None)
+    least = least_scores(rows, languages, unusual) if languages and unusual is not None else {}
     at = docs.columns.index("text")
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             best, score = predict(batch.column(at).to_pylist(), model.value)
+            best = [UNDETERMINED if value < least.get(lang, 0) else lang for lang, value in zip(best, score)]
             names = [*batch.schema.names, "lang_pred", "score"]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(best, pa.string()), pa.array(score)], names=names)
 

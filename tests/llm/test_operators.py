@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cartcycle.llm import (
     components, decontamination, language_id, near_duplicates, packing, page_text, personal_data, quality, queries, secret_scan, token_files, vector_search,
 )
@@ -157,6 +158,17 @@ def test_languages_are_told_apart_on_texts_kept_out(docs, texts):
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
 
 
+def test_texts_in_no_known_language_are_left_out(spark):
+    rng = random.Random(12)
+    known = {"en": WORDS["en"], "de": WORDS["de"], "fr": "le la les une dans pour avec était cette maison rivière être vous nous mais".split(), "es": "el los una para con está pero casa ciudad río más como muy había cuando".split()}
+    rows = [(4 * i + k, " ".join(rng.choices(words, k=40)), lang) for i in range(150) for k, (lang, words) in enumerate(known.items())]
+    # Made up for the test: a language without labels, and letters at random.
+    rows += [(5000 + i, " ".join(rng.choices("hallitus ilmoitti että uusi laki tulee voimaan ensi kuussa pitkän keskustelun jälkeen".split(), k=40)), None) for i in range(20)]
+    rows += [(6000 + i, " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxyz", k=6)) for _ in range(40)), None) for i in range(20)]
+    kept = {r.doc_id for r in corpus_pipeline.known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "").collect()}
+    assert max(kept) < 5000 and len(kept) >= 0.97 * 600
+
+
 def test_questions_are_found_also_with_other_values(spark, docs):
     question = "A train leaves with 12 carriages and 340 people, then 12 of the carriages stay behind near the old river bridge"
     changed = question.replace("12", "15").replace("340", "99")
