@@ -5,8 +5,8 @@ element or a phrase, occurs equally often on the same pages as the elements
 around it; what an author wrote does not. So for every element path and every
 block of text, the number of times it occurs on each page of the host is summed
 up in one checksum. Equal checksums make an equivalence class, and a text in the
-class of an element belongs to the template. The other texts fill its slots, and
-the innermost element that holds most of them holds the article.
+class of an element belongs to the template. The other texts fill its slots:
+together they are the article, wherever on the page they stand.
 """
 
 from __future__ import annotations
@@ -40,6 +40,10 @@ ASIDE_NAMES = set(
     " share social comment comments sidebar menu nav navbar navigation breadcrumb breadcrumbs footer header masthead related pagination".split()
 )
 ARTICLE_NAMES = set("article post entry content story".split())
+#: Elements that hold the article; a name like right-sidebar tells how they are laid out, not what they are.
+WHOLE = set("html body main article".split())
+#: Names like has-sidebar or nav-open tell the state of something else.
+STATE = re.compile(r"(?:has|with|without|no)[-_]|.*[-_]open$")
 
 
 @dataclass(frozen=True)
@@ -52,10 +56,12 @@ def _aside(name: str, attributes: str, in_article: bool) -> bool:
     """Whether an element holds menus, notices, adverts, comments or the like."""
     if name in ASIDE:
         return not (name == "header" and in_article)
+    if name in WHOLE:
+        return False
     for found in NAMED.findall(attributes) if attributes else ():
         for word in "".join(found).lower().split():
             parts = re.split(r"[-_]+", word)
-            if parts[0] not in ARTICLE_NAMES and ASIDE_NAMES.intersection(parts):
+            if parts[0] not in ARTICLE_NAMES and ASIDE_NAMES.intersection(parts) and not STATE.match(word):
                 return True
     return False
 
@@ -113,54 +119,41 @@ def host_of(url: str) -> str:
     return rf"lower(coalesce(regexp_extract({url}, '^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)', 1), ''))"
 
 
-def templates(pages: DataFrame, least_pages: int = 3, most: float = 0.6) -> DataFrame:
-    """For each host of ``pages`` (host, page_key, html): the article's container and the template's texts.
+def templates(pages: DataFrame, least_pages: int = 3) -> DataFrame:
+    """For each host of ``pages`` (host, page_key, html): the template's texts.
 
-    Returns host, main (a path of containers) and fixed (hashes of texts with
-    their paths). A text counts as printed by the template if ``least_pages``
-    pages have it. No host lists more texts than its longest page has blocks.
+    Returns host and fixed (hashes of texts with their paths). A text counts as
+    printed by the template if ``least_pages`` pages have it. No host lists more
+    texts than its longest page has blocks.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
             rows = []
             for host, key, page in zip(*(c.to_pylist() for c in batch.columns)):
-                texts, paths, chars = Counter(), Counter({"": 1}), Counter()
+                texts, paths = Counter(), {""}
                 for b in blocks(page):
                     texts[token(b.within, b.text)] += 1
-                    for depth in range(len(b.within) + 1):
-                        chars["/".join(b.within[:depth])] += len(b.text)
-                for path in chars:
-                    paths[path] = 1
-                rows += [(host, key, t, None, n, 0) for t, n in texts.items()]
-                rows += [(host, key, token((p,), ""), p, n, chars[p]) for p, n in paths.items()]
+                    paths.update("/".join(b.within[:depth]) for depth in range(len(b.within) + 1))
+                rows += [(host, key, t, False, n) for t, n in texts.items()]
+                rows += [(host, key, token((p,), ""), True, 1) for p in paths]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64()))],
-                names=["host", "page_key", "token", "path", "n", "chars"],
+                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64()))],
+                names=["host", "page_key", "token", "element", "n"],
             )
 
-    met = pages.select("host", "page_key", "html").mapInArrow(count, "host string, page_key long, token long, path string, n long, chars long")
+    met = pages.select("host", "page_key", "html").mapInArrow(count, "host string, page_key long, token long, element boolean, n long")
     vector = F.sum((F.xxhash64("page_key", "n").bitwiseAND((1 << 52) - 1)).cast("decimal(20,0)"))
-    tokens = met.groupBy("host", "token", "path").agg(F.count("*").alias("pages"), vector.alias("vector"), F.sum("chars").alias("chars"))
-    tokens = stored(tokens.where((F.col("pages") >= least_pages) | F.col("path").isNotNull()), "page_tokens")
-    elements = tokens.where("path IS NOT NULL")
-    classes = elements.select("host", "pages", "vector").distinct()
-    fixed = tokens.where("path IS NULL").join(classes, ["host", "pages", "vector"], "left_semi")
-    fixed = fixed.groupBy("host").agg(F.collect_list("token").alias("fixed"))
-    total = elements.where("path = ''").select("host", F.col("chars").alias("total"))
-    depth = F.struct(F.size(F.split("path", "/")), "chars", "path")
-    main = elements.join(total, "host").where(F.col("chars") >= most * F.col("total")).groupBy("host").agg(F.max(depth)["path"].alias("main"))
-    return main.join(fixed, "host", "left")
-
-
-def main_text(page: str | None, main: str | None, fixed: list[int] | None) -> str:
-    """The page's blocks in the article's container, without the template's texts.
-
-    A page that lacks the container, or has nothing else than the template's texts, keeps its blocks.
-    """
+    tokens = met.groupBy("host", "token", "element").agg(F.count("*").alias("pages"), vector.alias("vector"))
+    tokens = stored(tokens.where(F.col("pages") >= least_pages), "page_tokens")
+    classes = tokens.where("element").select("host", "pages", "vector").distinct()
+    fixed = tokens.where("NOT element").join(classes, ["host", "pages", "vector"], "left_semi")
+    return fixed.groupBy("host").agg(F.collect_list("token").alias("fixed"))
+
+
+def main_text(page: str | None, fixed: list[int] | None) -> str:
+    """All blocks of the page but the template's texts; a page that has nothing else keeps them."""
     found = blocks(page)
-    inside = [b for b in found if "/".join(b.within[: main.count("/") + 1]) == main] if main else []
-    found = inside or found
     printed = set(fixed or ())
     own = [b.text for b in found if token(b.within, b.text) not in printed] if printed else []
     return " ".join(own or [b.text for b in found])
@@ -179,8 +172,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            texts = [main_text(*row) for row in zip(*(batch.column(k).to_pylist() for k in (2, 3, 4)))]
+            texts = [main_text(*row) for row in zip(*(batch.column(k).to_pylist() for k in (2, 3)))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
-    joined = pages.join(known, "host", "left").select("page_id", "url", "html", "main", "fixed")
+    joined = pages.join(known, "host", "left").select("page_id", "url", "html", "fixed")
     return joined.mapInArrow(extract, "page_id long, url string, text string")

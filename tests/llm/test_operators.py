@@ -302,6 +302,18 @@ def test_main_text_without_what_surrounds_it(spark):
     assert (found[20], found[21], found[22], found[23]) == ("alone", "", "", "no markup < 3")
 
 
+def test_all_parts_of_an_article_are_kept(spark):
+    rng = random.Random(3)
+    rows, expected = [], {}
+    for i in range(6):
+        intro, details, cell = (prose(rng, n=n) for n in (12, 30, 80))
+        rows.append((i, "https://a.example/", f"<body class='has-sidebar nav-open'><p>Our site</p><article><section class=intro><p>{intro}</section><section class=details><p>{details}</section></article></body>"))
+        rows.append((10 + i, "https://b.example/", f"<html class=no-banner><body class='right-sidebar'><div class='with-menu'><p>{intro}</p><table><tr><td>{cell}</td></tr></table><p>{details}</p></div><div class=right-sidebar>Other {i}</div>"))
+        expected |= {i: f"{intro} {details}", 10 + i: f"{intro} {cell} {details}"}
+    found = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == expected
+
+
 def test_empty_tables_give_empty_results(spark, docs, tokenizer, scratch):
     none = docs.limit(0)
     token_files.write_token_files(none, tokenizer, 0, f"{scratch}/none")
