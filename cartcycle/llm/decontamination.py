@@ -1,14 +1,17 @@
 """Benchmark questions in documents, also with other numbers, units or names.
 
 Texts become templates: numbers, units after a number, and names (capitalised
-words inside a sentence) turn into placeholders, case and signs vanish. Windows
-of eight template words are matched by hash. Where enough of a question is
-covered, its slots are compared: each value of the question must always have
-become the same value in the document, else the text is merely alike.
+words) turn into placeholders, case and signs vanish. Windows of eight template
+words are matched by hash, and so are windows of the plain words, which find
+copies in other case. Matches at one distance from their place in the question
+are one occurrence, with those close by that fit it. Where an occurrence covers
+enough of a question, its slots are compared: each value of the question must
+always have become the same value there, else the text is merely alike.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -23,6 +26,12 @@ from cartcycle.llm.frames import slices
 from cartcycle.llm.words import DIGIT, words_of, windows
 
 UNITS = "mm cm m km g kg mg t l ml s ms min h hours days weeks years inches feet miles pounds dollars euros percent degrees".split()
+#: Words that begin sentences and are no names.
+OPENERS = (
+    "the an this that these those there here it its he she they we you his her their our your my if in on at by for from to of with without as and or but so"
+    " then than when where while who whose which what why how after before during every each all both some any many most more one two three four five six"
+    " seven eight nine ten is are was were do does did can could should would has have had let find calculate determine given suppose assume not no now"
+).split()
 NUMBER, UNIT, NAME = (np.uint64(k) for k in (1, 2, 3))
 HITS = "array<struct<item_id: bigint, coverage: double, same_values: boolean>>"
 _HITS = pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64()), ("same_values", pa.bool_())]))
@@ -31,6 +40,7 @@ _HITS = pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64()),
 @dataclass(frozen=True)
 class Templates:
     tokens: np.ndarray  # hashes, or a placeholder
+    openers: np.ndarray  # the same, with names that begin a sentence as they are
     values: np.ndarray  # hashes of what stands there
     texts: np.ndarray
 
@@ -39,8 +49,8 @@ def templates(column: pa.Array) -> Templates:
     """Template words of a batch of texts. Digits parted by signs only are one number."""
     w = words_of(column)
     if not len(w.starts):
-        return Templates(w.hashes, w.hashes, w.texts)
-    unit_hashes = words_of(pa.array([" ".join(UNITS)])).hashes
+        return Templates(w.hashes, w.hashes, w.hashes, w.texts)
+    unit_hashes, opener_hashes = (words_of(pa.array([" ".join(own)])).hashes for own in (UNITS, OPENERS))
     first = np.ones(len(w.starts), dtype=bool)
     first[1:] = w.texts[1:] != w.texts[:-1]
     before = w.bytes[np.maximum(w.starts - 1, 0)]
@@ -51,11 +61,13 @@ def templates(column: pa.Array) -> Templates:
     sentence[1:] |= stop[w.starts[1:] - 1] > stop[w.ends[:-1] - 1]
     lead, then = w.bytes[w.starts], w.bytes[np.minimum(w.starts + 1, len(w.bytes) - 1)]
     capital = (lead >= 65) & (lead <= 90) & (w.ends - w.starts > 1) & ~((then >= 65) & (then <= 90))
-    tokens = np.where(capital & ~sentence, NAME, w.hashes)
-    tokens = np.where(after_number & np.isin(w.hashes, unit_hashes), UNIT, tokens)
-    tokens = np.where(number, NUMBER, tokens)
+    openers = np.where(capital & ~sentence, NAME, w.hashes)
+    openers = np.where(after_number & np.isin(w.hashes, unit_hashes), UNIT, openers)
+    openers = np.where(number, NUMBER, openers)
+    first_name = capital & sentence & (openers > NAME)
+    first_name[first_name] = ~np.isin(w.hashes[first_name], opener_hashes)
     kept = ~(number & after_number & (before != 32) & (before != 10))
-    return Templates(tokens[kept], w.hashes[kept], w.texts[kept])
+    return Templates(np.where(first_name, NAME, openers)[kept], openers[kept], w.hashes[kept], w.texts[kept])
 
 
 @dataclass(frozen=True)
@@ -71,44 +83,70 @@ class Questions:
 def questions(rows: list[tuple[int | None, str]], window: int, least: int = 4) -> Questions:
     t = templates(pa.array([text for _, text in rows], pa.string()))
     edges = np.searchsorted(t.texts, np.arange(len(rows) + 1))
-    tokens = [t.tokens[a:b] for a, b in zip(edges, edges[1:])]
+    tokens, openers, values = ([own[a:b] for a, b in zip(edges, edges[1:])] for own in (t.tokens, t.openers, t.values))
     found_by: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
     for k, own in enumerate(tokens):
         size = min(window, len(own))
-        hashes, at = windows(own, np.zeros(len(own), dtype=np.int64), size) if size >= least else ([], [])
-        for h, i in zip(hashes, at):
-            if (own[i : i + size] > NAME).sum() * 2 >= size:  # placeholders alone fit anything
-                found_by[size][int(h)].append((k, int(i)))
+        if size < least:
+            continue
+        # Placeholders alone fit anything, and so do plain numbers.
+        for form, words in ((own, own > NAME), (openers[k], openers[k] > NAME), (values[k], own > UNIT)):
+            for h, i in zip(*windows(form, np.zeros(len(own), dtype=np.int64), size)):
+                if words[i : i + size].sum() * 2 >= size and (k, int(i)) not in found_by[size][int(h)]:
+                    found_by[size][int(h)].append((k, int(i)))
     return Questions(
-        [i for i, _ in rows], tokens, [t.values[a:b] for a, b in zip(edges, edges[1:])],
-        {size: (np.array(sorted(by), dtype=np.uint64), dict(by)) for size, by in found_by.items()},
+        [i for i, _ in rows], tokens, values,
+        {size: (np.array(sorted(h for h, places in by.items() if places), dtype=np.uint64), dict(by)) for size, by in found_by.items() if any(by.values())},
     )
 
 
+def best_occurrence(asked: Questions, item: int, runs: dict[int, set[int]], values: np.ndarray, size: int, least: float) -> tuple[float, bool] | None:
+    """Coverage of an item where a text holds most of it with consistent values, and whether they are unchanged.
+
+    ``runs`` has, for each distance between a place in the text and in the item,
+    the places in the item where matching windows begin.
+    """
+    tokens, own = asked.tokens[item], asked.values[item]
+    offsets, best = sorted(runs), None
+    for offset in offsets:
+        low, high = (bisect_left(offsets, offset + d) for d in (-len(tokens), len(tokens) + 1))
+        near = sorted(offsets[low:high], key=lambda o: abs(o - offset))
+        if sum(len(runs[o]) + size - 1 for o in near) < least * len(tokens):
+            continue
+        covered: set[int] = set()
+        became: dict[int, int] = {}
+        for other in near:
+            new = {i + j for i in runs[other] for j in range(size)} - covered
+            slots = [(int(own[i]), int(values[i + other])) for i in new if tokens[i] <= NAME]
+            fits = dict(slots) | became
+            if all(fits[a] == b for a, b in slots):
+                covered |= new
+                became = fits
+            elif other == offset:
+                break  # one value became several
+        if len(covered) >= least * len(tokens):
+            found = len(covered) / len(tokens), all(a == b for a, b in became.items())
+            best = max(best or found, found)
+            if best == (1.0, True):
+                break
+    return best
+
+
 def find(column: pa.Array, asked: Questions, least_coverage: float) -> list[list[dict]]:
     """For each text, the items of which it holds at least ``least_coverage``."""
     t = templates(column)
-    pairs: dict[tuple[int, int], dict[int, int]] = defaultdict(dict)  # (text, item): place in the item -> in the text
+    pairs: dict[tuple[int, int, int], dict[int, set[int]]] = defaultdict(lambda: defaultdict(set))  # (text, item, size): runs
     for size, (known, by) in asked.found_by.items():
-        hashes, at = windows(t.tokens, t.texts, size)
-        near = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-        for k in np.flatnonzero(known[near] == hashes):
-            for item, i in by[int(hashes[k])]:
-                places = pairs[int(t.texts[at[k]]), item]
-                for j in range(size):
-                    places.setdefault(i + j, int(at[k]) + j)
+        for form in (t.tokens, t.openers, t.values):
+            hashes, at = windows(form, t.texts, size)
+            near = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+            for k in np.flatnonzero(known[near] == hashes):
+                for item, i in by[int(hashes[k])]:
+                    pairs[int(t.texts[at[k]]), item, size][int(at[k]) - i].add(i)
     found: list[list[dict]] = [[] for _ in range(len(column))]
-    for (text, item), places in sorted(pairs.items()):
-        coverage = len(places) / len(asked.tokens[item])
-        if coverage < least_coverage:
-            continue
-        became: dict[int, set[int]] = defaultdict(set)
-        for i, j in places.items():
-            if asked.tokens[item][i] <= NAME:
-                became[int(asked.values[item][i])].add(int(t.values[j]))
-        if all(len(v) == 1 for v in became.values()):
-            same = all(v == {k} for k, v in became.items())
-            found[text].append({"item_id": asked.item_ids[item], "coverage": coverage, "same_values": same})
+    for text, item, size in sorted(pairs):
+        if best := best_occurrence(asked, item, pairs[text, item, size], t.values, size, least_coverage):
+            found[text].append({"item_id": asked.item_ids[item], "coverage": best[0], "same_values": best[1]})
     return found
 
 

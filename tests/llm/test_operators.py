@@ -182,6 +182,24 @@ def test_questions_are_found_also_with_other_values(spark, docs):
     assert decontamination.mark_benchmark_items(docs, benchmark).where("size(benchmark_items) > 0").count() == 0
 
 
+def test_questions_are_found_after_a_passage_alike(spark):
+    question = "Yesterday at noon a farmer named Jonas sold 14 baskets of red plums at the market, and Jonas kept 3 baskets for the winter"
+    earlier = "Long ago at noon a farmer named Peter sold 14 baskets of green pears elsewhere. "
+    rows = [(1, earlier + "And so it went on. " * 30 + question), (2, earlier * 3 + question), (3, earlier * 3)]
+    benchmark = spark.createDataFrame([(7, question)], "item_id long, text string")
+    found = decontamination.mark_benchmark_items(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert sorted((r[0], r[1].coverage, r[1].same_values) for r in found.select("doc_id", F.explode("benchmark_items")).collect()) == [(1, 1.0, True), (2, 1.0, True)]
+
+
+def test_questions_are_found_whatever_the_case_and_names(spark):
+    close = "When Anna met Boris and Clara near Dover, Anna gave Boris the old map and Clara told Boris about Dover"
+    short = "Tom has 5 apples. Tom eats 2. How many apples are left for Tom now?"
+    rows = [(1, close.lower()), (2, close.upper()), (3, short.replace("Tom", "Mia")), (4, short.replace("Tom", "Mia", 1).replace("Tom", "Ben", 1))]
+    benchmark = spark.createDataFrame([(7, close), (8, short)], "item_id long, text string")
+    found = decontamination.mark_benchmark_items(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert sorted(found.select("doc_id", F.inline("benchmark_items")).select("doc_id", "item_id", "same_values").collect()) == [(1, 7, True), (2, 7, True), (3, 8, False)]
+
+
 def test_resampling_prefers_the_target(spark):
     rng = random.Random(3)
     rows = [(i, prose(rng) + (" vile awful" if i % 4 == 0 else "")) for i in range(800)]
