@@ -279,6 +279,19 @@ def test_secret_formats_and_learnt_ones(spark):
     assert (fresh > net.threshold).mean() > 0.9 and not (plain > net.threshold).any()
 
 
+def test_keys_in_other_formats_are_found_however_rare_secrets_are(spark):
+    rng = random.Random(16)
+    # Made-up keys.
+    key = lambda n, of="abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ0123456789": "".join(rng.choices(of, k=n))
+    long = "internationalisation characteristically straightforwardness incomprehensibility counterrevolutionary covid-19-vaccination".split()
+    plain = [prose(rng, n=8) for _ in range(500)]
+    rows = [(i, f"{rng.choice(plain)} {rng.choice(long)} {i}") for i in range(60_000)]
+    rows += [(100_000 + i, f'{prose(rng, n=9)} api_key = "{key(32)}" {prose(rng, n=3)}') for i in range(20)]
+    rows += [(200_000 + i, f"{prose(rng, n=9)} {('Authorization: Bearer ', 'use sk_live_')[i % 2]}{key(32)} {prose(rng, n=3)}") for i in range(40)]
+    found = secret_scan.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string")).where("exists(spans, s -> s.kind = 'model')").collect()
+    assert sum(r.doc_id >= 200_000 for r in found) >= 36 and sum(r.doc_id < 100_000 for r in found) < 60
+
+
 def test_nearest_vectors_match_a_full_comparison(spark):
     rng = np.random.default_rng(7)
     x = rng.standard_normal((1500, 24)).astype(np.float32)
