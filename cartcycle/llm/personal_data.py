@@ -1,12 +1,12 @@
 """Personal data in texts, and the terms that give it away when it is gone.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.
-Masking them may not be enough: a rare word that stands next to one address
-again and again still points to it. So the words around every mention are
-counted against their use in the whole corpus. Their pointwise mutual
+Masking them may not be enough: a rare word that shares its texts with one
+address again and again still points to it. So the words of all texts with a
+mention are counted against their use in the whole corpus. Their pointwise mutual
 information with the mentioned value, over what the value itself would tell,
 says how much of it they disclose. Words above one threshold are generalised,
-above a second one removed.
+above a second one removed, wherever they stand in those texts.
 
 Everything here is DataFrame expressions.
 """
@@ -32,7 +32,6 @@ PATTERNS = {
 }
 WORD = r"\p{L}{4,}+"
 SPAN = "struct<start: int, rank: int, end: int, kind: string, value: string>"
-NEAR = 100  # characters on either side of a mention
 BLOCK = 256
 
 
@@ -59,7 +58,7 @@ def _ends(steps: Column) -> Column:
     )
 
 
-def located(text: Column, pattern: str, kind: str, rank: int) -> Column:
+def located(text: Column, pattern: str | Column, kind: str, rank: int) -> Column:
     """All matches of a pattern as spans in code points, the end exclusive."""
 
     def spans(found: Column) -> Column:
@@ -76,8 +75,9 @@ def located(text: Column, pattern: str, kind: str, rank: int) -> Column:
             ),
         )
 
-    found = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("matches"), F.split(text, pattern, -1).alias("gaps"))
-    return F.when(text.rlike(pattern), _let(found, spans)).otherwise(F.expr(f"CAST(array() AS array<{SPAN}>)"))
+    pattern = F.lit(pattern)
+    found = F.struct(F.regexp_extract_all(text, pattern, F.lit(0)).alias("matches"), F.split(text, pattern, -1).alias("gaps"))
+    return F.when(F.rlike(text, pattern), _let(found, spans)).otherwise(F.expr(f"CAST(array() AS array<{SPAN}>)"))
 
 
 def _valid(span: Column) -> Column:
@@ -95,38 +95,47 @@ def mentions(text: Column) -> Column:
     return F.array_sort(F.filter(F.concat(*found), _valid))
 
 
+def terms(text: Column) -> Column:
+    """The distinct words of a text as they are written, without those inside e-mail addresses."""
+    return F.array_distinct(F.regexp_extract_all(F.regexp_replace(text, PATTERNS["email"], " "), F.lit(WORD), F.lit(0)))
+
+
 def disclosing_terms(docs: DataFrame, generalise: float, remove: float, least_joint: int) -> DataFrame:
-    """Words near mentions that disclose the value: doc_id, text_hash and their spans.
+    """Words that disclose a value mentioned in the same text: doc_id, text_hash, disclosing and, of these, removed.
 
     A word's disclosure is its pointwise mutual information with the value, over
-    the value's own information. It must stand next to the value in
-    ``least_joint`` places at least, since a single meeting says nothing.
+    the value's own information, by the texts that hold them. They must meet in
+    ``least_joint`` texts at least, since a single meeting says nothing. So only
+    values of that many texts are paired with words at all.
     """
-    found = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), F.explode(mentions(F.col("text"))).alias("at"))
-    before, after = F.greatest(F.col("at.start") - NEAR, F.lit(0)), F.col("at.end")
-    sides = F.explode(F.array(
-        F.struct(before.alias("first"), (F.col("at.start") - before).alias("n")), F.struct(after.alias("first"), F.lit(NEAR).alias("n"))
-    ))
-    near = found.select("doc_id", "text_hash", F.concat_ws(":", "at.kind", "at.value").alias("entity"), "text", sides.alias("side"))
-    near = near.select("doc_id", "text_hash", "entity", "side.first", F.expr("substring(text, side.first + 1, side.n)").alias("context"))
-    near = near.select("doc_id", "text_hash", "entity", "first", F.explode(located(F.col("context"), WORD, TERM, len(KINDS))).alias("w"))
-    near = stored(
-        near.select("doc_id", "text_hash", "entity", F.lower("w.value").alias("term"), (F.col("first") + F.col("w.start")).alias("start"), (F.col("first") + F.col("w.end")).alias("end")),
-        "mention_terms",
-    )
-    words = docs.select(F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("term")).where("length(term) >= 4")
-    used = words.groupBy("term").agg(F.count("*").alias("used"))
-    joint = near.groupBy("entity", "term").agg(F.count("*").alias("joint")).where(F.col("joint") >= least_joint)
-    entities = near.groupBy("entity").agg(F.count("*").alias("around"))
-    total = docs.select(F.sum(F.length("text") / 6 + 1)).first()[0] or 1.0  # words, about
-    known = F.log(F.lit(total) / F.col("around"))
-    told = F.log(F.least(F.lit(1.0), F.col("joint") / F.col("used"))) + known
-    strong = joint.join(used, "term").join(entities, "entity").select("entity", "term", (told / known).alias("disclosure")).where(F.col("disclosure") >= generalise)
-    spans = near.join(strong, ["entity", "term"]).select(
-        "doc_id", "text_hash",
-        F.struct("start", F.lit(len(KINDS)).alias("rank"), "end", F.lit(TERM).alias("kind"), F.when(F.col("disclosure") < remove, F.col("term")).alias("value")).alias("at"),
-    )
-    return spans.groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("terms"))
+    key = ["doc_id", "text_hash"]
+    lower = F.array_distinct(F.transform(terms(F.col("text")), F.lower))
+    found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", mentions(F.col("text")).alias("at")).where(F.size("at") > 0)
+    entities = F.array_distinct(F.transform("at", lambda s: F.concat_ws(":", s.kind, s.value)))
+    found = stored(found.select(*key, entities.alias("entities"), lower.alias("terms")), "mention_terms")
+    met = found.select(*key, F.explode("entities").alias("entity"))
+    around = stored(met.groupBy("entity").agg(F.count("*").alias("around")).where(F.col("around") >= least_joint), "frequent_values")
+    frequent = met.join(around, "entity").groupBy(*key).agg(F.collect_set(F.struct("entity", "around")).alias("own")).withColumnsRenamed({"doc_id": "its_id", "text_hash": "its_hash"})
+    same = F.col("doc_id").eqNullSafe(F.col("its_id")) & (F.col("text_hash") == F.col("its_hash"))
+    held = stored(found.join(frequent, same).select(*key, "own", "terms"), "frequent_value_terms")
+    pairs = held.select(*key, F.inline("own"), "terms").select(*key, "entity", "around", F.explode("terms").alias("term"))
+    used = docs.select(F.explode(lower).alias("term")).groupBy("term").agg(F.count("*").alias("used"))
+    joint = pairs.groupBy("entity", "around", "term").agg(F.count("*").alias("joint")).where(F.col("joint") >= least_joint)
+    disclosure = 1 + F.log(F.col("joint") / F.col("used")) / F.log(F.lit(float(docs.count())) / F.col("around"))
+    strong = joint.join(used, "term").select("entity", "term", disclosure.alias("disclosure")).where(F.col("disclosure") >= generalise)
+    gone = F.when(F.col("disclosure") >= remove, F.col("term"))
+    return pairs.join(stored(strong, "disclosing_terms"), ["entity", "term"]).groupBy(*key).agg(F.collect_set("term").alias("disclosing"), F.collect_set(gone).alias("removed"))
+
+
+def term_spans(text: Column, found: Column, disclosing: Column, removed: Column) -> Column:
+    """All places of the disclosing words in a text, outside what ``found`` covers; those to be removed have no value."""
+
+    def spans(written: Column) -> Column:
+        pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(written, "|"), F.lit(r")(?!\p{L})"))
+        apart = F.filter(located(text, pattern, TERM, len(KINDS)), lambda s: ~F.exists(found, lambda m: (m.start < s.end) & (s.start < m.end)))
+        return F.transform(apart, lambda s: _let(F.lower(s.value), lambda w: s.withField("value", F.when(~F.array_contains(removed, w), w))))
+
+    return _let(F.filter(terms(text), lambda w: F.array_contains(disclosing, F.lower(w))), spans)
 
 
 def _masked(text: Column, spans: Column) -> Column:
@@ -149,13 +158,14 @@ def sanitise(docs: DataFrame, generalise: float = 0.8, remove: float = 0.95, lea
 
     Returns doc_id, spans (start, end in code points, kind, value; by start and
     then kind) and sanitised, the text with spans replaced. Spans of the kind
-    ``term`` are words that disclose a value nearby, see ``disclosing_terms``;
+    ``term`` are words that disclose a value in their text, see ``disclosing_terms``;
     those to be removed have a null value. A null text has no spans and stays
     null. Null or repeated doc_ids and repeated rows are answered row by row.
     """
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), mentions(F.col("text")).alias("mentions"))
-    terms = disclosing_terms(docs.select("doc_id", "text"), generalise, remove, least_joint)
-    terms = terms.withColumnsRenamed({"doc_id": "its_id", "text_hash": "its_hash"})
-    joined = rows.join(terms, F.col("doc_id").eqNullSafe(F.col("its_id")) & (F.col("text_hash") == F.col("its_hash")), "left")
-    spans = F.when(F.col("terms").isNull(), F.col("mentions")).otherwise(F.array_sort(F.concat("mentions", "terms")))
+    told = disclosing_terms(docs.select("doc_id", "text"), generalise, remove, least_joint)
+    told = told.withColumnsRenamed({"doc_id": "its_id", "text_hash": "its_hash"})
+    joined = rows.join(told, F.col("doc_id").eqNullSafe(F.col("its_id")) & (F.col("text_hash") == F.col("its_hash")), "left")
+    also = term_spans(F.col("text"), F.col("mentions"), F.col("disclosing"), F.col("removed"))
+    spans = F.when(F.col("disclosing").isNull(), F.col("mentions")).otherwise(F.array_sort(F.concat("mentions", also)))
     return joined.select("doc_id", "text", spans.alias("spans")).select("doc_id", "spans", _masked(F.col("text"), F.col("spans")).alias("sanitised"))

@@ -220,6 +220,15 @@ def test_the_kth_largest_is_exact(spark):
         assert quality.kth_largest(df, "v", k) == sorted(values, reverse=True)[k - 1]
 
 
+def test_terms_far_from_the_value_are_masked_too(spark):
+    rows = [(i, "common words stand around everywhere") for i in range(300)]
+    rows += [(1000 + i, f"Glockenspiel {'common words stand around ' * 40} glockenspiel, write to anna@mail.example") for i in range(5)]
+    found = {r.doc_id: r for r in personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows[300:]:
+        assert found[i].sanitised == re.sub("(?i)glockenspiel", "", text).replace("write", "").replace("anna@mail.example", "[email]")
+        assert [text[s.start : s.end] for s in found[i].spans] == ["Glockenspiel", "glockenspiel", "write", "anna@mail.example"]
+
+
 def luhn(digits):
     doubled = [int(c) * (1 + k % 2) for k, c in enumerate(reversed(digits))]
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
