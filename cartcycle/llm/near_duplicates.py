@@ -4,7 +4,8 @@ Fingerprints that differ in at most four bits agree in at least four of their
 eight bytes. An index keyed by every choice of four byte positions and the
 bytes there therefore brings each such pair together. Candidates count the
 bytes they share, and those with enough are verified bit by bit. Equal
-fingerprints are merged first, and an index entry passes on only enough links
+fingerprints are merged first, large index entries are split by further bits in
+five ways, of which one keeps each such pair, and an index entry passes on only enough links
 to join what belongs together, never all pairs of a group.
 """
 
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from cartcycle.llm.components import smallest_reachable
 from cartcycle.llm.frames import slices, stored
 
+#: Every fifth bit, from each of five starts: four differing bits leave one of the parts equal.
+PARTS = [sum(1 << b for b in range(start, 64, 5)) for start in range(5)]
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
@@ -67,8 +70,12 @@ def _near(a: np.ndarray, b: np.ndarray, most_bits: int, least_bytes: int) -> np.
     return near
 
 
-def near_links(prints: DataFrame, most_bits: int = 4) -> DataFrame:
-    """Links (a, b) that connect the distinct ``fingerprint`` longs at ``most_bits`` or fewer differing bits."""
+def near_links(prints: DataFrame, most_bits: int = 4, large: int = 8_192) -> DataFrame:
+    """Links (a, b) that connect the distinct ``fingerprint`` longs at ``most_bits`` or fewer differing bits.
+
+    Index entries of about ``large`` fingerprints or more, by the count of one in
+    sixteen, are split by a second key.
+    """
     least_bytes = 8 - most_bits
     if not 1 <= least_bytes <= 4:
         raise ValueError("the index serves distances of 4 to 7 bits")
@@ -78,6 +85,11 @@ def near_links(prints: DataFrame, most_bits: int = 4) -> DataFrame:
 
     keys = [f"{k}L << 32 | {piece(p)}" for k, p in enumerate(combinations(range(8), least_bytes))]
     index = prints.selectExpr(f"explode(array({', '.join(keys)})) AS key", "fingerprint")
+    if most_bits < len(PARTS):
+        counted = index.where(F.pmod(F.xxhash64("fingerprint"), F.lit(16)) == 0).groupBy("key").count()
+        split = stored(counted.where(F.col("count") >= large / 16).select("key", F.lit(True).alias("split")), "large_entries")
+        parts = [f"xxhash64(key, {k}, fingerprint & {mask - (mask >> 63 << 64)}L)" for k, mask in enumerate(PARTS)]
+        index = index.join(split, "key", "left").selectExpr(f"explode(if(split, array({', '.join(parts)}), array(key))) AS key", "fingerprint")
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(keys: np.ndarray, members: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -101,7 +113,7 @@ def near_links(prints: DataFrame, most_bits: int = 4) -> DataFrame:
                 continue
             keys.append(new)
             members.append(batch.column(1).to_numpy().view(np.uint64))
-            if new[0] == new[-1] == keys[-2][-1:]:
+            if len(keys[-2]) and new[0] == new[-1] == keys[-2][-1]:
                 continue  # still the same entry
             k, m = np.concatenate(keys), np.concatenate(members)
             cut = np.searchsorted(k, k[-1])  # the last entry may go on in the next batch

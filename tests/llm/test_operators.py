@@ -127,13 +127,14 @@ def test_groups_are_those_of_all_pairs(docs, texts):
     assert kept.count() == len({id(g) for g in groups}) and kept.columns == docs.columns
 
 
-def test_close_fingerprints_are_linked_however_they_differ(spark):
+@pytest.mark.parametrize("large", [1, 8192])
+def test_close_fingerprints_are_linked_however_they_differ(spark, large):
     rng = random.Random(9)
     base = [rng.getrandbits(64) for _ in range(60)]
     near = [x ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 6))) for x in base for _ in range(12)]
     values = sorted({*base, *near})
     signed = [(v - (v >> 63 << 64),) for v in values]
-    links = near_duplicates.near_links(spark.createDataFrame(signed, "fingerprint long"))
+    links = near_duplicates.near_links(spark.createDataFrame(signed, "fingerprint long"), large=large)
     roots = {r.node: r.root for r in components.smallest_reachable(links).collect()}
     label = {s: s for (s,) in signed}
     changed = True
@@ -146,6 +147,17 @@ def test_close_fingerprints_are_linked_however_they_differ(spark):
     assert {k: v for k, v in label.items() if k != v} == roots
 
 
+def test_one_index_entry_may_fill_a_whole_task(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        links = near_duplicates.near_links(spark.createDataFrame([(5,), (7,)], "fingerprint long")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {tuple(sorted(r)) for r in links} == {(5, 7)}
+
+
 def test_languages_are_told_apart_on_texts_kept_out(docs, texts):
     found = language_id.identify_languages(docs, usable=F.col("doc_id") < 20).collect()
     assert len(found) == len(texts)
