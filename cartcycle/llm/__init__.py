@@ -10,6 +10,9 @@
 * ``vector_search``    nearest vectors through one-bit codes
 * ``packing``          fixed-length training sequences of balanced cost
 * ``token_files``      compact files of token ids
+* ``toxicity``         toxicity scores from character n-grams
+* ``alignment``        how the tokens of two tokenizers line up
+* ``prefix_trie``      the beginnings that conversations share
 
 ``queries`` applies each one to the tables of a folder.
 """

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import zlib
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcycle.llm import decontamination, language_id, near_duplicates, packing, page_text, personal_data, quality, secret_scan, token_files, vector_search
+from cartcycle.llm import (
+    alignment, decontamination, language_id, near_duplicates, packing, page_text, personal_data, prefix_trie, quality, secret_scan, token_files, toxicity, vector_search,
+)
 from cartcycle.session import run_dir
 from cartcycle.sources.tables import load_table
 
@@ -107,3 +110,25 @@ def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     found = page_text.extract_main_text(load_table(spark, tables_dir, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, learnt from four fifths of the labelled ones."""
+    held = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs, labels = load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "labels")
+    found = toxicity.score_toxicity(docs.select("doc_id", "text"), labels, usable=~held)
+    return found.select("doc_id", F.coalesce(held, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    pieces = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    found = alignment.align_tokens(load_table(spark, tables_dir, "documents"), tokenizer_json("byte_bpe_50k.json"), pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def conversation_trie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct beginning of conversations that branch off the first one of each five."""
+    paths = prefix_trie.branched_paths(load_table(spark, tables_dir, "conversations"), 5, lambda conv_id: zlib.crc32(str(conv_id).encode()) % 9)
+    return prefix_trie.prefix_trie(paths)
