@@ -73,13 +73,30 @@ def decode_payload(value: Column) -> Column:
     return value.cast("string")
 
 
-def _key_value(field: str, value_pattern: str) -> str:
-    """Regex for an event key followed by a value starting as given.
+# A JSON string, and a value that the parser read as a number with a fraction or exponent.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_FRACTION = r"^-?[0-9]+(\.[0-9]+(E-?[0-9]+)?|E-?[0-9]+)$"
 
-    Quotes inside JSON strings are escaped, so an unescaped ``"key":`` can only
-    be the key itself, of the event or of an object inside it.
+
+def _own_numbers(json_text: Column) -> Column:
+    """The message's own keys and numbers: without text values, and without what lies in nested objects and arrays."""
+    keys = F.regexp_replace(json_text, rf"({_STRING}\s*:)|{_STRING}", "$1")
+    inside = F.regexp_replace(keys, r"^\s*\{", "")
+    nested = F.length(inside) - F.length(F.translate(inside, "{[", ""))
+    # Each step takes out the innermost ones.
+    return F.aggregate(F.sequence(F.lit(0), nested), inside, lambda text, _: F.regexp_replace(text, r"[{\[][^{}\[\]]*[}\]]", ""))
+
+
+def _as_written(json_text: Column, field: str, value: Column) -> Column:
+    """A number in a text field as the message spells it; the parser turns 10000383.0 into 1.0000383E7.
+
+    Most such values were text in the message, which a search for an unquoted
+    number tells at once. Only the others are looked up among the message's own keys.
     """
-    return r'"' + field + r'"\s*:\s*' + value_pattern
+    number = rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+    found = F.regexp_extract(_own_numbers(json_text), number, 1)
+    respelled = value.rlike(_FRACTION) & json_text.rlike(number)
+    return F.when(respelled, F.when(found.try_cast("double") == value.try_cast("double"), found).otherwise(value)).otherwise(value)
 
 
 def _kind(json_text: Column, field: str) -> Column:
@@ -110,18 +127,14 @@ def parse_event(json_text: Column) -> Column:
     """
     parsed = _events(json_text)
 
-    def as_written(event: Column, field: StructField) -> Column:
+    def typed(event: Column, field: StructField) -> Column:
         value = event[field.name]
         if not isinstance(field.dataType, StringType):
             return value
-        written = F.regexp_extract(json_text, _key_value(field.name, r"(-?[0-9][0-9.eE+-]*)"), 1)
-        same = written.try_cast("double") == value.try_cast("double")
-        return F.when(value.rlike(r"^-?[0-9.]+(E-?[0-9]+)?$") & same, written).when(
-            ~_is_no_text(json_text, field.name, value), value
-        )
+        return F.when(~_is_no_text(json_text, field.name, value), _as_written(json_text, field.name, value))
 
     def spelled(event: Column) -> Column:
-        return F.struct(*[as_written(event, f).alias(f.name) for f in EVENT_SCHEMA])
+        return F.struct(*[typed(event, f).alias(f.name) for f in EVENT_SCHEMA])
 
     one = F.when(F.size(parsed) == 1, parsed)
     nothing = F.array(F.lit(None).cast(EVENT_SCHEMA))

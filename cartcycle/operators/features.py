@@ -143,19 +143,28 @@ class MartInputs:
     valid lines for the sums and means; copies are dropped within each task
     before the exchange, so a much repeated invoice does not land in one task.
     ``points`` holds the distinct (customer, invoice, time) order points.
+    With ``customers`` (customer_key) only their lines are read, and ``today`` is
+    the day that recency counts to.
     """
 
-    def __init__(self, raw: DataFrame, as_of=None, keep_anonymous: bool = False):
+    def __init__(
+        self, raw: DataFrame, as_of=None, keep_anonymous: bool = False, customers: DataFrame | None = None, today: int | None = None
+    ):
         self.as_of = None if as_of is None else _utc_instant(as_of)
         self.keep_anonymous = keep_anonymous
         if self.as_of is not None:
             raw = raw.where(F.col("invoice_date") < F.lit(self.as_of))
+        self.today = today
         self.valid = valid_lines(raw, keep_anonymous)
+        if customers is not None:
+            self.valid = self.valid.join(customers, K, "left_semi")
         self.lines = line_amount(self.valid.dropDuplicates([*RAW_COLUMNS, K]))
         self.points = self.valid.select(K, "invoice_no", "invoice_date").distinct()
 
     def reference_day(self) -> Column:
-        """UTC day that recency counts to: the as-of date, else the latest clean line's date."""
+        """UTC day that recency counts to: the day given, the as-of date, else the latest clean line's date."""
+        if self.today is not None:
+            return F.lit(self.today)
         if self.as_of is not None:
             return utc_day(F.lit(self.as_of))
         return self.valid.agg(F.max(utc_day(F.col("invoice_date")))).scalar()
@@ -322,11 +331,44 @@ def customer_mart(raw: DataFrame, as_of=None, keep_anonymous: bool = False) -> D
     return customer_mart_from_inputs(MartInputs(raw, as_of, keep_anonymous))
 
 
+def latest_day(raw: DataFrame) -> int | None:
+    """UTC day of the latest clean line, from which the mart counts recency."""
+    return valid_lines(raw).agg(F.max(utc_day(F.col("invoice_date")))).first()[0]
+
+
+def updated_mart(earlier: DataFrame, earlier_day: int | None, raw: DataFrame, landed: DataFrame) -> tuple[DataFrame, int | None]:
+    """The mart over ``raw`` after the rows ``landed`` came in, and the day it counts recency to.
+
+    ``earlier`` is the mart over the other rows, which counts to ``earlier_day``.
+    Only customers with new lines are computed anew, from all their lines. For
+    the rest just the reference day moves on.
+    """
+    landed_day = latest_day(landed)
+    today = max((d for d in (earlier_day, landed_day) if d is not None), default=None)
+    if earlier_day is None or landed_day is None:
+        return (customer_mart(raw) if earlier_day is None else earlier), today
+    changed = valid_lines(landed).select(K).distinct()
+    rebuilt = customer_mart_from_inputs(MartInputs(raw, customers=changed, today=today))
+    others = earlier.join(changed.withColumnRenamed(K, "customer_id"), "customer_id", "left_anti")
+    moved = others.withColumn("recency", (F.col("recency") + F.lit(today - earlier_day)).cast("int"))
+    return rebuilt.unionByName(moved), today
+
+
 def mart_customers(lines: DataFrame) -> DataFrame:
     """The keys of the customers in the mart: those with a dated valid line."""
     return lines.where(F.col("invoice_date").isNotNull()).select(F.col(K).alias("customer_id")).distinct()
 
 
+def days_to_next_purchase(lines: DataFrame, as_of) -> DataFrame:
+    """Days from each customer's last purchase before an instant to the first one from then on; NULL if none followed."""
+    date, cut = F.col("invoice_date"), F.lit(_utc_instant(as_of))
+    day = utc_day(date)
+    turns = lines.groupBy(K).agg(F.max(F.when(date < cut, day)).alias("last_day"), F.min(F.when(date >= cut, day)).alias("next_day"))
+    return turns.where(F.col("last_day").isNotNull()).select(
+        F.col(K).alias("customer_id"), (F.col("next_day") - F.col("last_day")).cast("int").alias("days_to_next")
+    )
+
+
 def attach_country(lines: DataFrame) -> DataFrame:
     """The country of each mart customer's latest clean line.
 

@@ -8,9 +8,10 @@ and a handful of metrics reach the driver.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
@@ -30,17 +31,6 @@ class CycleModelParams:
     seed: int = 42
 
 
-@dataclass(frozen=True)
-class GradeModelParams:
-    """Shallow boosted trees with a minimum leaf size: grade labels cover few customers."""
-
-    max_iter: int = 50
-    step_size: float = 0.1
-    max_depth: int = 2
-    min_instances_per_node: int = 5
-    seed: int = 42
-
-
 def repeat_buyers(mart: DataFrame) -> DataFrame:
     """Customers with a positive mean purchase gap: the population the cycle model learns from."""
     return mart.where(F.col(CYCLE_TARGET) > 0)
@@ -151,36 +141,56 @@ def latest_grades(labels: DataFrame) -> DataFrame:
     )
 
 
-def grade_pipeline(params: GradeModelParams = GradeModelParams()) -> Pipeline:
+def grade_pipeline(regularisation: float = 0.01) -> Pipeline:
+    """A logistic regression: grades cover few customers, and in cross-validation it does as well as boosted trees."""
     assembler = VectorAssembler(inputCols=GRADE_FEATURES, outputCol="grade_features", handleInvalid="error")
-    trees = GBTClassifier(
-        featuresCol="grade_features",
-        labelCol="label",
-        maxIter=params.max_iter,
-        stepSize=params.step_size,
-        maxDepth=params.max_depth,
-        minInstancesPerNode=params.min_instances_per_node,
-        seed=params.seed,
-    )
-    return Pipeline(stages=[assembler, trees])
+    return Pipeline(stages=[assembler, LogisticRegression(featuresCol="grade_features", labelCol="label", regParam=regularisation)])
+
 
+def beats_commoner_grade(train: DataFrame, folds: int = 3) -> bool:
+    """Whether the classifier grades unseen training customers better than always giving the commoner grade.
 
-def customer_grades(
-    mart: DataFrame, labels: DataFrame, params: GradeModelParams = GradeModelParams()
-) -> tuple[DataFrame, PipelineModel]:
+    Cross-validated, with folds by customer. It has to be right more often by
+    two standard errors, so that few labels do not decide by chance.
+    """
+    fold = split_bucket(F.col("customer_id"), seed=7) % folds
+    parts = train.withColumn("fold", fold).persist()
+    right = F.col("prediction") == F.col("label")
+    scored = []
+    for k in range(folds):
+        seen, unseen = parts.where(F.col("fold") != k), parts.where(F.col("fold") == k)
+        common = seen.groupBy("label").count().orderBy(F.desc("count"), "label").limit(2).collect()
+        if len(common) < 2:
+            continue  # one grade only: nothing to tell apart
+        model = grade_pipeline().fit(seen)
+        gain = right.cast("int") - (F.col("label") == common[0]["label"]).cast("int")
+        scored.append(model.transform(unseen).select(gain.alias("gain")))
+    if not scored:
+        return False
+    n, mean, spread = reduce(DataFrame.union, scored).agg(F.count("gain"), F.avg("gain"), F.stddev_pop("gain")).first()
+    parts.unpersist()
+    return bool(n) and mean > 2 * spread / n**0.5
+
+
+def customer_grades(mart: DataFrame, labels: DataFrame) -> DataFrame:
     """Grade every mart customer VIP or Regular, with the chosen grade's probability in percent.
 
-    The classifier learns from labelled customers outside the held-out split.
+    The classifier learns from labelled customers outside the held-out split. If
+    it does not beat the commoner grade there (see ``beats_commoner_grade``), all
+    customers get that grade, with its share as the probability; without any
+    label that is Regular, at 100 percent.
     """
     graded = with_split(mart).join(latest_grades(labels), "customer_id", "left")
     train = graded.where(F.col("label").isNotNull() & ~F.col("is_test"))
-    model = grade_pipeline(params).fit(train)
-    p_vip = vector_to_array(F.col("probability"))[1]
-    scored = model.transform(graded).select(
+    if beats_commoner_grade(train):
+        scored = grade_pipeline().fit(train).transform(graded)
+        p_vip = vector_to_array(F.col("probability"))[1]
+    else:
+        scored, p_vip = graded, F.lit(float(train.agg(F.avg("label")).first()[0] or 0.0))
+    return scored.select(
         "customer_id",
         "label",
         F.when(p_vip >= 0.5, F.lit("VIP")).otherwise(F.lit("Regular")).alias("grade"),
         (F.greatest(p_vip, F.lit(1.0) - p_vip) * F.lit(100.0)).alias("probability_pct"),
         "is_test",
     )
-    return scored, model

@@ -70,9 +70,12 @@ def prediction_record(status: DataFrame) -> DataFrame:
     )
 
 
-def score_requests(requests: DataFrame, mart: DataFrame, model: PipelineModel) -> DataFrame:
-    """Answer every request with the model's cycle for its customer, or NULLs when not found."""
-    answers = prediction_record(marketing_status(model.transform(mart))).drop("json")
+def score_requests(requests: DataFrame, mart: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Answer every request with the model's cycle for its customer, or NULLs when not found or without a model."""
+    scored = model.transform(mart) if model else mart.withColumn("prediction", F.lit(None).cast("double"))
+    answers = prediction_record(marketing_status(scored)).drop("json")
+    if not model:
+        answers = answers.withColumn("prediction_results", F.when(F.lit(False), F.col("prediction_results")))
     answers = answers.withColumn("_found", F.lit(True))
     joined = requests.select("request_id", "customer_id").join(answers, "customer_id", "left")
     return joined.select(

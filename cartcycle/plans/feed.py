@@ -22,9 +22,9 @@ from cartcycle.functions.timeparts import parse_feed_time
 from cartcycle.schemas import EVENT_COLUMNS, RAW_SCHEMA
 from cartcycle.session import run_dir
 from cartcycle.sources.files import read_transaction_csv, write_transaction_csv
-from cartcycle.sources.tables import load_table
+from cartcycle.sources.tables import load_table, table_path
 from cartcycle.sources.topics import FileTopic
-from cartcycle.streaming import ingest
+from cartcycle.streaming import daily_sales, ingest
 
 log = logging.getLogger(__name__)
 
@@ -32,9 +32,11 @@ MESSAGES = "purchase_messages"
 CSV_ROWS = "invoice_csv"
 
 
-def message_topic(spark: SparkSession, tables_dir: str, out: str, max_messages: int = ingest.DEFAULT_MAX_MESSAGES) -> FileTopic:
-    """The invoice topic of the tables folder, laid out below ``out`` for streams of at most ``max_messages`` a batch."""
-    return ingest.segmented_topic(load_table(spark, tables_dir, MESSAGES), f"{out}/topic", max_messages)
+def message_topic(
+    spark: SparkSession, tables_dir: str, out: str, max_messages: int = ingest.DEFAULT_MAX_MESSAGES, messages: str = MESSAGES
+) -> FileTopic:
+    """The invoice topic of the tables folder, for streams of at most ``max_messages`` a batch."""
+    return ingest.limited_topic(spark, table_path(tables_dir, messages), f"{out}/topic_{messages}", max_messages)
 
 
 # ---------------------------------------------------------------- the transaction file
@@ -230,3 +232,16 @@ def console_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "console_preview")
     return ingest.run_preview(spark, message_topic(spark, tables_dir, out), f"{out}/preview", f"{out}/checkpoint")
 
+
+
+# The topic's files, in order.
+SEGMENTS = [MESSAGES, "topic_segment_2", "topic_segment_3"]
+
+
+def stream_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales per country, kept up to date over the whole topic."""
+    out = run_dir(spark, "stream_daily_sales")
+    limit = ingest.DEFAULT_MAX_MESSAGES // len(SEGMENTS)
+    topics = [message_topic(spark, tables_dir, out, limit, name) for name in SEGMENTS]
+    daily_sales.run_daily_sales(spark, topics, f"{out}/sales", f"{out}/checkpoint")
+    return daily_sales.read_daily_sales(spark, f"{out}/sales")

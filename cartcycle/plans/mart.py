@@ -1,8 +1,10 @@
 """Jobs that publish, audit, model and score the customer mart.
 
-Publishing writes the mart once to Parquet in the shared folder and copies the
-written rows to the serving table, so both copies come from one computation and
-later steps read the written table instead of recomputing its lineage.
+The mart, its serving copy and the cycle model each have one known place for a
+folder of tables (see ``sources.published``). Publishing computes the mart once,
+writes it to Parquet and copies the written rows to the serving table, so both
+copies come from one computation. Jobs that need the mart read it there, and
+publish it first if the raw table has changed since.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from cartcycle.operators.cleaning import valid_lines
 from cartcycle.schemas import CYCLE_TARGET, MART_SCHEMA
 from cartcycle.session import run_dir
 from cartcycle.sources.files import read_parquet, write_parquet
+from cartcycle.sources.published import PublishedPlace, Version, place_for
 from cartcycle.sources.serving import CatalogServingTable
 from cartcycle.sources.tables import load_table
 
@@ -38,21 +41,49 @@ def written_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_parquet(spark, path, MART_SCHEMA)
 
 
-def publish_mart(mart: DataFrame, parquet_path: str, serving) -> DataFrame:
-    """Overwrite the Parquet copy, then the serving copy from the written rows; return the written rows."""
-    write_parquet(mart, parquet_path)
-    written = read_parquet(mart.sparkSession, parquet_path, MART_SCHEMA)
-    serving.publish(written)
+# ---------------------------------------------------------------- the published mart
+
+
+def mart_place(spark: SparkSession, tables_dir: str) -> PublishedPlace:
+    return place_for(spark, tables_dir, "customer_mart")
+
+
+def parquet_copy(spark: SparkSession, version: Version) -> DataFrame:
+    return read_parquet(spark, f"{version.path}/mart", MART_SCHEMA)
+
+
+def serving_copy(version_path: str) -> CatalogServingTable:
+    return CatalogServingTable(SERVING_TABLE, f"{version_path}/serving")
+
+
+def publish_mart(mart: DataFrame, place: PublishedPlace, made_from: str, notes: dict[str, str] | None = None) -> DataFrame:
+    """Write both copies of a new version and make it the current one; return the written rows."""
+    spark, version = mart.sparkSession, place.new_version()
+    write_parquet(mart, f"{version}/mart")
+    written = read_parquet(spark, f"{version}/mart", MART_SCHEMA)
+    serving_copy(version).publish(written)
+    place.enter(spark, version, made_from, notes)
     return written
 
 
-def _serving_for(out: str) -> CatalogServingTable:
-    return CatalogServingTable(SERVING_TABLE, f"{out}/serving")
+def raw_state(spark: SparkSession, tables_dir: str) -> str:
+    """Changes whenever the raw table's files do."""
+    files = load_table(spark, tables_dir, RAW).groupBy("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").count()
+    return "-".join(map(str, files.agg(F.count("*"), F.sum("count"), F.bit_xor(F.xxhash64(*files.columns))).first()))
+
+
+def current_mart(spark: SparkSession, tables_dir: str) -> Version:
+    """The current version of the mart, published anew unless it was made from the raw table as it is."""
+    place, state = mart_place(spark, tables_dir), raw_state(spark, tables_dir)
+    now = place.current(spark)
+    if now is None or now.made_from != state:
+        publish_mart(build_mart(spark, tables_dir), place, state)
+        now = place.current(spark)
+    return now
 
 
 def customer_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = run_dir(spark, "customer_mart")
-    return publish_mart(build_mart(spark, tables_dir), f"{out}/mart", _serving_for(out))
+    return publish_mart(build_mart(spark, tables_dir), mart_place(spark, tables_dir), raw_state(spark, tables_dir))
 
 
 def customer_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,8 +100,7 @@ def mart_parquet_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_jdbc_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = run_dir(spark, "mart_serving_sink")
-    serving = _serving_for(out)
+    serving = serving_copy(run_dir(spark, "mart_serving_sink"))
     mart = written_mart(spark, tables_dir)
     serving.publish(mart)
     serving.publish(mart)
@@ -82,9 +112,7 @@ def describe_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = run_dir(spark, "mart_audit")
-    publish_mart(build_mart(spark, tables_dir), f"{out}/mart", _serving_for(out))
-    published = read_parquet(spark, f"{out}/mart")  # as stored, so that a wrong schema shows
+    published = read_parquet(spark, f"{current_mart(spark, tables_dir).path}/mart")  # as stored, so that a wrong schema shows
     for name, kind in audit.schema_report(published):
         log.info("mart column %s %s", name, kind)
     for row in audit.describe_intervals(published).collect():
@@ -123,59 +151,59 @@ def eval_r2(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the cycle model
 
-# Models fitted in this process, by (application, tables folder, state of the raw files, population).
-# Jobs that only consume a fitted model reuse it until the raw table changes.
-_FITTED: dict[tuple, tuple[PipelineModel, str, DataFrame]] = {}
+ALL_CUSTOMERS, REPEAT_BUYERS = "all customers", "repeat buyers"
 
 
-def _raw_state(spark: SparkSession, tables_dir: str) -> tuple:
-    """Changes whenever the raw table's files do."""
-    files = load_table(spark, tables_dir, RAW).groupBy("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").count()
-    return tuple(files.agg(F.count("*"), F.sum("count"), F.bit_xor(F.xxhash64(*files.columns))).first())
+def model_place(spark: SparkSession, tables_dir: str) -> PublishedPlace:
+    return place_for(spark, tables_dir, "cycle_model")
+
+
+def save_as_current(spark: SparkSession, model: PipelineModel, place: PublishedPlace, made_from: str) -> str:
+    """Save the model as the current version of its place; return its path."""
+    path = place.new_version()
+    modeling.save_model(model, path)
+    place.enter(spark, path, made_from)
+    return path
+
 
+def fit_and_save(spark: SparkSession, rows: DataFrame, place: PublishedPlace, made_from: str) -> PipelineModel:
+    """Fit the cycle model on the training rows of a mart and save it as the current one."""
+    model = modeling.fit_cycle_model(modeling.with_split(rows).where(~F.col("is_test")))
+    save_as_current(spark, model, place, made_from)
+    return model
 
-def _published_mart(spark, tables_dir) -> DataFrame:
-    out = run_dir(spark, "mart_for_training")
-    return publish_mart(build_mart(spark, tables_dir), f"{out}/mart", _serving_for(out))
 
+def fitted_cycle_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, DataFrame]:
+    """The cycle model of all customers of the published mart, and that mart.
 
-def fitted_cycle_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, str, DataFrame]:
-    """The cycle model fitted on the training split of the published mart, its saved path and the mart."""
-    key = (spark.sparkContext.applicationId, tables_dir, _raw_state(spark, tables_dir), "all")
-    if key not in _FITTED:
-        mart = _published_mart(spark, tables_dir)
-        split = modeling.with_split(mart)
-        model = modeling.fit_cycle_model(split.where(~F.col("is_test")))
-        path = f"{run_dir(spark, 'cycle_model')}/model"
-        modeling.save_model(model, path)
-        _FITTED[key] = (model, path, mart)
-    return _FITTED[key]
+    A model saved earlier is taken if it was fitted on the same mart.
+    """
+    version, place = current_mart(spark, tables_dir), model_place(spark, tables_dir)
+    mart, made_from = parquet_copy(spark, version), f"{version.made_from}, {ALL_CUSTOMERS}"
+    saved = place.current(spark, made_from)
+    return modeling.load_model(saved.path) if saved else fit_and_save(spark, mart, place, made_from), mart
 
 
 def train_interval_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, _, mart = fitted_cycle_model(spark, tables_dir)
+    model, mart = fitted_cycle_model(spark, tables_dir)
     held_out = modeling.with_split(mart).where("is_test")
     return model.transform(held_out).select("customer_id", F.col(CYCLE_TARGET).alias("label"), "prediction")
 
 
 def predict_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, _, mart = fitted_cycle_model(spark, tables_dir)
-    return modeling.predict_cycle(model, mart)
+    return modeling.predict_cycle(*fitted_cycle_model(spark, tables_dir))
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, _, _ = fitted_cycle_model(spark, tables_dir)
-    return modeling.feature_importance(spark, model)
+    return modeling.feature_importance(spark, fitted_cycle_model(spark, tables_dir)[0])
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, path, mart = fitted_cycle_model(spark, tables_dir)
-    # The path already holds the model saved after fitting; save over it, then load.
-    modeling.save_model(model, path)
-    reloaded = modeling.load_model(path)
-    first = modeling.predict_cycle(model, mart)
+    model, mart = fitted_cycle_model(spark, tables_dir)
+    place = model_place(spark, tables_dir)
+    reloaded = modeling.load_model(save_as_current(spark, model, place, place.current(spark).made_from))
     second = modeling.predict_cycle(reloaded, mart).withColumnRenamed("prediction", "reloaded_prediction")
-    return first.join(second, "customer_id")
+    return modeling.predict_cycle(model, mart).join(second, "customer_id")
 
 
 def _evaluate(model: PipelineModel, split: DataFrame) -> DataFrame:
@@ -199,40 +227,27 @@ def _evaluate(model: PipelineModel, split: DataFrame) -> DataFrame:
 
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, path, mart = fitted_cycle_model(spark, tables_dir)
+    model, mart = fitted_cycle_model(spark, tables_dir)
     for row in modeling.feature_importance(spark, model).collect():
         log.info("feature importance %s", row.asDict())
-    modeling.save_model(model, path)
     return _evaluate(model, modeling.with_split(mart))
 
 
-def refresh_and_retrain_run(spark: SparkSession, tables_dir: str, min_rows: int = 10, reuse: bool = False) -> dict:
+def refreshed(spark: SparkSession, tables_dir: str, min_rows: int = 10) -> tuple[DataFrame, PipelineModel | None]:
     """Rebuild and publish the mart; retrain on repeat buyers when there are at least ``min_rows``.
 
-    With ``reuse``, an earlier run of this application over the same raw files is taken instead.
+    With fewer, no model is fitted and the one saved earlier stays the current one.
     """
-    key = (spark.sparkContext.applicationId, tables_dir, _raw_state(spark, tables_dir), "repeat")
-    if reuse and key in _FITTED:
-        model, path, mart = _FITTED[key]
-    else:
-        out = run_dir(spark, "refresh_and_retrain")
-        serving = _serving_for(out)
-        mart = publish_mart(build_mart(spark, tables_dir), f"{out}/mart", serving)
-        buyers = modeling.repeat_buyers(mart)
-        guard = modeling.training_guard(buyers, min_rows).first()
-        model, path = None, None
-        if guard["will_train"]:
-            split = modeling.with_split(buyers)
-            model = modeling.fit_cycle_model(split.where(~F.col("is_test")))
-            path = f"{out}/model"
-            modeling.save_model(model, path)
-        _FITTED[key] = (model, path, mart)
-    return {"model": model, "model_path": path, "mart": mart}
+    state = raw_state(spark, tables_dir)
+    mart = publish_mart(build_mart(spark, tables_dir), mart_place(spark, tables_dir), state)
+    buyers = modeling.repeat_buyers(mart)
+    if not modeling.training_guard(buyers, min_rows).first()["will_train"]:
+        return mart, None
+    return mart, fit_and_save(spark, buyers, model_place(spark, tables_dir), f"{state}, {REPEAT_BUYERS}")
 
 
 def refresh_and_retrain(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = refresh_and_retrain_run(spark, tables_dir)
-    mart, model = run["mart"], run["model"]
+    mart, model = refreshed(spark, tables_dir)
     buyers = modeling.repeat_buyers(mart)
     counts = mart.agg(F.count(F.lit(1)).alias("mart_customers")).select(
         "mart_customers", buyers.agg(F.count(F.lit(1))).scalar().alias("repeat_buyers")
@@ -275,13 +290,21 @@ def prediction_record(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = refresh_and_retrain_run(spark, tables_dir, reuse=True)
-    if run["model_path"] is None:
-        raise RuntimeError("too few repeat buyers to train the cycle model; nothing to score with")
-    model = modeling.load_model(run["model_path"])
-    return scoring.score_requests(load_table(spark, tables_dir, "score_requests"), run["mart"], model)
+    """Answer all requests from the serving copy of the mart and the model of repeat buyers.
+
+    Both are refreshed first unless they were made from the raw table as it is.
+    With too few buyers to train, the model saved last is taken; if there is
+    none, known customers get no prediction.
+    """
+    place, wanted = model_place(spark, tables_dir), f"{raw_state(spark, tables_dir)}, {REPEAT_BUYERS}"
+    saved = place.current(spark, wanted)
+    if saved is None:
+        refreshed(spark, tables_dir)
+        saved = place.current(spark, wanted) or place.current(spark)
+    mart = serving_copy(current_mart(spark, tables_dir).path).read(spark)
+    return scoring.score_requests(load_table(spark, tables_dir, "score_requests"), mart, saved and modeling.load_model(saved.path))
 
 
 def customer_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
-    graded, _ = modeling.customer_grades(written_mart(spark, tables_dir), load_table(spark, tables_dir, "grade_labels"))
-    return graded.drop("is_test")
+    mart = parquet_copy(spark, current_mart(spark, tables_dir))
+    return modeling.customer_grades(mart, load_table(spark, tables_dir, "grade_labels")).drop("is_test")

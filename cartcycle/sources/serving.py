@@ -37,4 +37,4 @@ class CatalogServingTable:
         df.sparkSession.read.parquet(self.path).createOrReplaceTempView(self.name)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.table(self.name)
+        return spark.read.parquet(self.path)

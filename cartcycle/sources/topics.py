@@ -54,6 +54,8 @@ class KafkaTopic:
 class FileTopic:
     """A topic kept as Parquet files in one folder, one file per log segment.
 
+    ``only`` names the topic's single file where the folder holds other files too.
+
     A stream takes ``segments_per_batch`` segments per micro-batch; together they
     hold at most as many messages as a micro-batch may take.
     """
@@ -61,16 +63,18 @@ class FileTopic:
     path: str
     topic: str = DEFAULT_TOPIC
     segments_per_batch: int = 1
+    only: str = "*"
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         return (
             spark.readStream.schema(TOPIC_SCHEMA)
             .option("maxFilesPerTrigger", str(self.segments_per_batch))
+            .option("pathGlobFilter", self.only)
             .parquet(self.path)
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(TOPIC_SCHEMA).parquet(self.path)
+        return spark.read.schema(TOPIC_SCHEMA).option("pathGlobFilter", self.only).parquet(self.path)
 
     def publish(self, messages: DataFrame, records_per_segment: int = 500_000) -> None:
         """Append (key, value) rows as new segments of at most ``records_per_segment`` messages."""

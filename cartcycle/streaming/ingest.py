@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartcycle.functions.events import decode_payload, event_to_raw_columns, parse_event
-from cartcycle.schemas import RAW_COLUMNS, RAW_SCHEMA
+from cartcycle.schemas import RAW_COLUMNS, RAW_SCHEMA, TOPIC_SCHEMA
 from cartcycle.sources.jdbc import JdbcTable
 from cartcycle.sources.topics import FileTopic, KafkaTopic
 
@@ -34,7 +34,7 @@ METRICS_SCHEMA = "batch_id bigint, row_count bigint, duration_seconds double"
 
 # Back-pressure: the most messages one micro-batch takes.
 DEFAULT_MAX_MESSAGES = 500_000
-# Segments that share the limit of one micro-batch, so that they can be read in parallel.
+# The most files that share the limit of one micro-batch, so that they can be read in parallel.
 SEGMENTS_PER_BATCH = 8
 # How long a bounded run may take before it is stopped.
 DEFAULT_TIME_BUDGET_SECONDS = 3600
@@ -47,22 +47,30 @@ def raw_rows(messages: DataFrame) -> DataFrame:
     )
 
 
-def segmented_topic(messages: DataFrame, folder: str, max_messages: int = DEFAULT_MAX_MESSAGES) -> FileTopic:
-    """Lay topic records out in segments, so that a micro-batch never exceeds ``max_messages``.
+def limited_topic(spark: SparkSession, path: str, folder: str, max_messages: int = DEFAULT_MAX_MESSAGES) -> FileTopic:
+    """The topic stored at ``path``, for streams whose micro-batches never exceed ``max_messages``.
 
-    A micro-batch takes ``SEGMENTS_PER_BATCH`` segments, which share the limit
-    and are read in parallel, however the records were stored before.
+    A micro-batch takes whole files, as many as fit by the size of the largest.
+    Only if one file alone exceeds the limit are the messages laid out anew,
+    below ``folder``, in files that do not.
     """
-    most = max(1, max_messages // SEGMENTS_PER_BATCH)
-    messages.write.option("maxRecordsPerFile", str(most)).parquet(folder)
-    return FileTopic(folder, segments_per_batch=SEGMENTS_PER_BATCH)
+    messages = spark.read.schema(TOPIC_SCHEMA).parquet(path)
+    sizes = messages.groupBy("_metadata.file_path", "_metadata.file_name").count()
+    largest, name = sizes.agg(F.max("count"), F.max("file_name")).first()
+    if (largest or 0) <= max_messages:
+        together = min(SEGMENTS_PER_BATCH, max_messages // (largest or 1))
+        folder, _, last = path.rstrip("/").rpartition("/")
+        return FileTopic(folder, segments_per_batch=together, only=last) if name == last else FileTopic(path, segments_per_batch=together)
+    together = min(SEGMENTS_PER_BATCH, max_messages)
+    messages.write.option("maxRecordsPerFile", str(max_messages // together)).parquet(folder)
+    return FileTopic(folder, segments_per_batch=together)
 
 
 def topic_stream(spark: SparkSession, topic, max_messages: int = DEFAULT_MAX_MESSAGES) -> DataFrame:
     """Subscribe from the earliest offsets with at most ``max_messages`` per micro-batch.
 
     Kafka caps the offsets per trigger. A file topic takes a fixed
-    number of segments, which ``segmented_topic`` sizes to the limit.
+    number of files, which ``limited_topic`` fits to the limit.
     """
     if isinstance(topic, KafkaTopic):
         return topic.read_stream(spark, max_messages)
@@ -97,9 +105,12 @@ class JdbcBatchSink:
         self.table.write(batch, mode="append")
 
 
-def read_batch_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The raw rows a ``ParquetBatchSink`` committed, without the batch folder column."""
-    return spark.read.schema(RAW_SCHEMA).parquet(table_path).select(*RAW_COLUMNS)
+def read_batch_table(spark: SparkSession, table_path: str, after: int | None = None) -> DataFrame:
+    """The raw rows a ``ParquetBatchSink`` committed, or only those of the micro-batches after one."""
+    if last_batch(spark, f"{table_path}_batches") is None:
+        return spark.createDataFrame([], RAW_SCHEMA)
+    rows = spark.read.schema(f"{RAW_SCHEMA.toDDL()}, batch_id bigint").parquet(table_path)
+    return (rows if after is None else rows.where(F.col("batch_id") > after)).select(*RAW_COLUMNS)
 
 
 def read_batch_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
@@ -148,10 +159,10 @@ def run_ingest(
     progress = query.lastProgress
     if query.exception() is not None:
         raise RuntimeError(f"ingest stream failed: {query.exception()}")
-    return IngestRun(not query.isActive, _last_batch(spark, metrics_path), progress, table_path, metrics_path)
+    return IngestRun(not query.isActive, last_batch(spark, metrics_path), progress, table_path, metrics_path)
 
 
-def _last_batch(spark: SparkSession, metrics_path: str) -> int | None:
+def last_batch(spark: SparkSession, metrics_path: str) -> int | None:
     """The highest committed batch id in the metrics table, or None before the first commit."""
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(metrics_path)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -224,16 +235,3 @@ def run_preview(spark: SparkSession, topic, preview_path: str, checkpoint: str,
     )
     query.awaitTermination()
     return spark.read.parquet(preview_path).drop("batch")
-
-
-def start_console_preview(spark: SparkSession, topic, checkpoint: str, rows: int = 20):
-    """Spark's console sink: each micro-batch's first ``rows`` parsed rows, untruncated, on stdout."""
-    return (
-        raw_rows(topic_stream(spark, topic))
-        .writeStream.format("console")
-        .option("numRows", str(rows))
-        .option("truncate", "false")
-        .option("checkpointLocation", checkpoint)
-        .start()
-    )
-

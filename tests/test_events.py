@@ -141,3 +141,18 @@ def test_a_message_is_one_object_and_numbers_keep_their_spelling(spark):
         assert got[k] is None or not any(v is not None for v in got[k])
         assert reasons[k] == "not_json"
     assert reasons[0] is None and reasons[4] is None
+
+
+def test_numbers_are_spelled_as_the_message_itself_spells_them(spark):
+    # Made-up messages whose nested objects and texts hold the same key.
+    cases = {
+        '{"extra": {"customer_id": 5}, "customer_id": 10000383.0}': "10000383.0",
+        '{"extra": [{"a": {"customer_id": 12.00}}], "customer_id": "12.0"}': "12.0",
+        '{"extra": {"a": [{"customer_id": 1.20}], "b": {}}, "customer_id": 1.2e0}': "1.2e0",
+        '{"description": "a \\" } \\"customer_id\\": 7.50", "customer_id" : 7.5}': "7.5",
+        '{"customer_id": 7.50, "description": "{[", "extra": {"customer_id": 7.5}}': "7.50",
+        '{"extra": {"customer_id": 3.0}}': None,
+        '{"customer_id": 12}': "12",
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "v string")
+    assert {r.v: r.e.customer_id for r in df.select("v", parse_event(F.col("v")).alias("e")).collect()} == cases

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from cartcycle.functions.events import event_json
@@ -45,10 +46,20 @@ def test_restart_lands_every_message_once(spark, scratch):
     assert _multiset(again) == _multiset(raw)
 
 
-def test_a_large_file_is_taken_in_batches_within_the_limit(spark, scratch):
+@pytest.mark.parametrize("limit", [1, 3, 8, 16, 40])
+def test_no_micro_batch_exceeds_its_limit(spark, scratch, limit):
     raw, stored = _topic(spark, f"{scratch}/stored", per_segment=1000)
-    topic = ingest.segmented_topic(stored.read(spark), f"{scratch}/topic", max_messages=8)
-    run = ingest.run_ingest(spark, topic, f"{scratch}/raw", f"{scratch}/ckpt", max_messages=8)
+    topic = ingest.limited_topic(spark, stored.path, f"{scratch}/topic", max_messages=limit)
+    assert (topic.path == stored.path) == (limit >= len(GOLDEN))  # copied only if the file is too large
+    run = ingest.run_ingest(spark, topic, f"{scratch}/raw", f"{scratch}/ckpt", max_messages=limit)
     assert _multiset(ingest.read_batch_table(spark, run.table_path)) == _multiset(raw)
     rows = [m["row_count"] for m in ingest.read_batch_metrics(spark, run.metrics_path).collect()]
-    assert len(rows) > 1 and max(rows) <= 8
+    assert max(rows) <= limit and len(rows) >= len(GOLDEN) / limit
+
+
+def test_a_run_without_time_stops_and_goes_on_later(spark, scratch):
+    raw, topic = _topic(spark, f"{scratch}/topic", per_segment=2)
+    first = ingest.run_ingest(spark, topic, f"{scratch}/raw", f"{scratch}/ckpt", time_budget_seconds=0.01)
+    assert first.stopped
+    run = ingest.run_ingest(spark, topic, f"{scratch}/raw", f"{scratch}/ckpt")
+    assert _multiset(ingest.read_batch_table(spark, run.table_path)) == _multiset(raw)
