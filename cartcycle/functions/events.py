@@ -125,20 +125,18 @@ def parse_event(json_text: Column) -> Column:
     of the message: the parser would turn 10000383.0 into 1.0000383E7. Objects,
     arrays and booleans in text fields give NULL.
     """
-    parsed = _events(json_text)
-
     def typed(event: Column, field: StructField) -> Column:
         value = event[field.name]
         if not isinstance(field.dataType, StringType):
             return value
         return F.when(~_is_no_text(json_text, field.name, value), _as_written(json_text, field.name, value))
 
-    def spelled(event: Column) -> Column:
+    def one(parsed: Column) -> Column:
+        event = F.when(F.size(parsed) == 1, parsed[0])
         return F.struct(*[typed(event, f).alias(f.name) for f in EVENT_SCHEMA])
 
-    one = F.when(F.size(parsed) == 1, parsed)
-    nothing = F.array(F.lit(None).cast(EVENT_SCHEMA))
-    return F.transform(F.coalesce(one, nothing), spelled)[0]
+    # Bound as an array element, the parsed message is read once, not at every mention.
+    return F.transform(F.array(_events(json_text)), one)[0]
 
 
 def event_to_raw_columns(event: str = "event") -> list[Column]:

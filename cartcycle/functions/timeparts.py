@@ -52,14 +52,22 @@ def parse_feed_time(text: Column) -> Column:
     The year has four digits, month and day two, the hour one or two, the minutes
     two, and nothing else may follow. Impossible dates and times give NULL.
     """
-    pattern = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{1,2}):([0-9]{2})\z"
+    clock = F.substring(text, 12, 5)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i).try_cast("int")
+    def number(part: Column) -> Column:
+        return part.try_cast("int")
 
     return F.when(
-        text.rlike(pattern),
-        F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5), F.lit(0), F.lit("UTC")),
+        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}\z"),
+        F.try_make_timestamp(
+            number(F.substring(text, 1, 4)),
+            number(F.substring(text, 6, 2)),
+            number(F.substring(text, 9, 2)),
+            number(F.substring_index(clock, ":", 1)),
+            number(F.substring_index(clock, ":", -1)),
+            F.lit(0),
+            F.lit("UTC"),
+        ),
     )
 
 
