@@ -30,37 +30,35 @@ _BLOCK_FIELDS = pa.schema(
 )
 _DOC_FIELDS = pa.schema([("shard", pa.int32()), ("first", pa.int64()), ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
 
-#: For each control byte, the bytes of its four values, and for each byte of four
-#: 32-bit integers its place among them (-1: a zero byte that is not stored).
-SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
-_BEFORE = np.cumsum(SIZES, axis=1) - SIZES
-PLACES = np.where(np.arange(4) < SIZES[..., None], _BEFORE[..., None] + np.arange(4), -1).reshape(256, 16).astype(np.int32)
+#: For each control byte, the number of bytes of its four values.
+SIZES = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1).astype(np.uint8)
 
 
 def encode_ids(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """The ids by falling frequency, the control bytes and the data bytes."""
-    distinct, which, count = np.unique(ids.astype("<u4"), return_inverse=True, return_counts=True)
-    order = np.lexsort((distinct, -count))
-    rank = np.empty(len(order), dtype="<u4")
-    rank[order] = np.arange(len(order), dtype="<u4")
+    count = np.bincount(ids)
+    distinct = np.flatnonzero(count)
+    by_rank = distinct[np.argsort(-count[distinct], kind="stable")].astype("<u4")
+    rank = np.zeros(len(count), dtype="<u4")
+    rank[by_rank] = np.arange(len(by_rank), dtype="<u4")
     values = np.zeros(-(-len(ids) // 4) * 4, dtype="<u4")
-    values[: len(ids)] = rank[which]
+    values[: len(ids)] = rank[ids]
     more = (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
     control = (more.reshape(-1, 4) << np.array([0, 2, 4, 6], dtype=np.uint8)).sum(axis=1, dtype=np.uint8)
     stored = values.view(np.uint8).reshape(-1, 4)[np.arange(4) <= more[:, None]]
-    return distinct[order].tobytes(), control.tobytes(), stored.tobytes()
+    return by_rank.tobytes(), control.tobytes(), stored.tobytes()
 
 
 def decode_ids(by_rank: bytes, control: bytes, data: bytes, n: int) -> np.ndarray:
     """The first ``n`` ids of a block, by table look-up."""
-    codes = np.frombuffer(control, dtype=np.uint8)
-    sizes = SIZES.sum(axis=1, dtype=np.int32)[codes]
-    starts = np.cumsum(sizes, dtype=np.int32) - sizes
-    places = PLACES[codes]
+    sizes = SIZES[np.frombuffer(control, dtype=np.uint8)].reshape(-1)
     stored = np.frombuffer(data, dtype=np.uint8)
-    found = stored[np.where(places < 0, 0, places + starts[:, None])]
-    found[places < 0] = 0
-    return np.frombuffer(by_rank, dtype="<u4")[found.reshape(-1).view("<u4")[:n]]
+    starts = np.cumsum(sizes, dtype=np.int64) - sizes
+    values = stored[starts].astype(np.int64)
+    for k in range(1, 4):
+        longer = np.flatnonzero(sizes > k)
+        values[longer] |= stored[starts[longer] + k].astype(np.int64) << 8 * k
+    return np.frombuffer(by_rank, dtype="<u4")[values[:n]]
 
 
 def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, path: str, block_tokens: int = 1 << 20) -> None:

@@ -9,6 +9,7 @@ a word.
 
 from __future__ import annotations
 
+import json
 import re
 import struct
 
@@ -21,6 +22,7 @@ SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 DIVISIBLE = re.compile(rf"(?!.*\s\s) ?[\n!-&(-~{LETTERS}]*", re.DOTALL)
 PART = re.compile(rf" ?[{LETTERS}]+| ?[^ {LETTERS}]+")
 WORD = re.compile(rf" ?[{LETTERS}]+")
+WORD_AND_SIGNS = re.compile(rf"( ?)([{LETTERS}]+)([!-&(-/:-@[-`{{-~]+)")  # the commonest of the divisible parts
 
 
 class _Forms(dict):
@@ -49,14 +51,16 @@ class _Ids(dict):
 
 
 class TextEncoder:
-    """Encodes texts as the tokenizer does, strings of special tokens as ordinary text.
+    """Encodes texts as the tokenizer does, without adding special tokens.
 
     ``most_words`` bounds the words kept in memory; beyond it the encoder starts afresh.
     """
 
     def __init__(self, tokenizer_json: str, most_words: int = 1_200_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        # Such a string becomes one id wherever it stands, so texts that hold one are not cut.
+        special = [re.escape(t["content"]) for t in json.loads(tokenizer_json)["added_tokens"]]
+        self.special = re.compile("|".join(special) or r"(?!)", re.IGNORECASE)
         self.model, self.forms = self.tokenizer.model, _Forms(self.tokenizer)
         self.most_words = most_words
         self.first, self.later = _Ids(self, ""), _Ids(self, " ")
@@ -64,16 +68,25 @@ class TextEncoder:
     def encode_part(self, part: str) -> bytes:
         if WORD.fullmatch(part):  # one word to the tokenizer, so its merges can be asked at once
             ids = [t.id for t in self.model.tokenize("".join([self.forms[c] for c in part]))]
+        elif found := WORD_AND_SIGNS.fullmatch(part):
+            blank, word, signs = found.groups()
+            return (self.later if blank else self.first)[word] + self.first[signs]
         elif DIVISIBLE.fullmatch(part) and len(parts := PART.findall(part)) > 1:
             return b"".join([self.later[p[1:]] if p[0] == " " else self.first[p] for p in parts])
         else:
             ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        return self._packed(ids)
+
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def __call__(self, text: str | None) -> bytes:
         """All ids of ``text`` as little-endian unsigned 32-bit integers; a null text has none."""
         if not text:
             return b""
+        if self.special.search(text):
+            return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         if len(self.first) + len(self.later) > self.most_words:
             self.first.clear()
             self.later.clear()

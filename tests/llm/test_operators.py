@@ -12,6 +12,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cartcycle.llm import (
@@ -57,12 +58,13 @@ def tokenizer():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cached_words_give_the_tokenizers_ids(tokenizer, name):
     json = queries.tokenizer_json(name)
+    plain = Tokenizer.from_str(json)
     encoder = TextEncoder(json, most_words=500)
     rng = random.Random(1)
-    parts = ["a", "The", "é", " ", "\n", "'", "s", "1", "²", ".", "\t", "́", "Σ", "б", "漢", "\xa0", "  ", "<|endoftext|>", "İ", "\x1c"]
+    parts = ["a", "The", "é", " ", "\n", "'", "s", "1", "²", ".", "\t", "́", "Σ", "б", "漢", "\xa0", "  ", "<|endoftext|>", "İ", "\x1c", "<|ENDOFTEXT|>", "<|startoftext|>"]
     for _ in range(3000):
         text = "".join(rng.choices(parts, k=rng.randint(0, 25)))
-        assert np.frombuffer(encoder(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_packing_places_every_id_once_without_padding(docs, texts, tokenizer):
