@@ -368,6 +368,21 @@ def test_all_parts_of_an_article_are_kept(spark):
     assert {r.page_id: r.text for r in found} == expected
 
 
+def test_an_article_keeps_what_only_looks_like_a_surrounding(spark):
+    rng = random.Random(12)
+    own, again = [prose(rng, n=50) for _ in range(6)], prose(rng, n=60)
+    rows = [(k, "https://c.example/", f"<p>Our shop</p><div id=a{k % 2}><p>{t}</p><p>Seen {k} times</p></div>") for k, t in enumerate(own)]
+    rows += [(10 + k, "https://c.example/", f"<p>Our shop</p><div id=same><p>{again}</p><p>A second part</p><p>Seen {k} times</p></div>") for k in range(3)]
+    rows += [
+        (20, "https://d.example/", f"<body><form action=/><input name=q><nav>Menu</nav><p>{again}</p><button>Go</button></form><form><p>Your name</p></form></body>"),
+        (21, None, f"<article><section id=notice-period><p>{again}</p></section><section class=social-history>two</section><div class='cookie-notice'>We use cookies</div></article>"),
+        (22, None, f"<article><header class=post-header>Title</header>{again}<div class=post-comments>First!</div><div class='article-comments'>Second!</div><div class=comment-list>Third!</div></article>"),
+    ]
+    found = {r.page_id: r.text for r in page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    expected = {k: f"{t} Seen {k} times" for k, t in enumerate(own)} | {10 + k: f"{again} A second part Seen {k} times" for k in range(3)}
+    assert found == expected | {20: again, 21: f"{again} two", 22: f"Title {again}"}
+
+
 def test_empty_tables_give_empty_results(spark, docs, tokenizer, scratch):
     none = docs.limit(0)
     token_files.write_token_files(none, tokenizer, 0, f"{scratch}/none")
