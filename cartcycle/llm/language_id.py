@@ -105,15 +105,17 @@ def least_scores(rows: np.ndarray, languages: list[str], share: float, parts: in
     return {name: float(np.quantile(scores, share)) for name, scores in reached.items()}
 
 
-def training_rows(docs: DataFrame, usable: Column, per_language: int = 500, most_languages: int = 200) -> tuple[np.ndarray, list[str]]:
+def training_rows(docs: DataFrame, usable: Column, per_language: int = 500, most_texts: int = 100_000) -> tuple[np.ndarray, list[str]]:
     """Presence rows of about ``per_language`` texts of each language, chosen by a hash of their doc_id.
 
+    Fewer of each are taken where there are so many languages that these would exceed ``most_texts``.
     Only rows where ``usable`` holds and ``lang`` is known are read. Equal texts count once.
     """
     known = docs.where(usable & F.col("lang").isNotNull())
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
+    counts = known.groupBy("lang").count().collect()  # one short row a language
     if not counts:
         return np.zeros((0, WIDTH), dtype=bool), []
+    per_language = min(per_language, max(1, most_texts // len(counts)))
     share = F.create_map(*[F.lit(v) for lang, n in counts for v in (lang, min(1.0, per_language / n))])[F.col("lang")]
     chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("train")), 11) / float(1 << 53)
 

@@ -368,6 +368,26 @@ def test_all_parts_of_an_article_are_kept(spark):
     assert {r.page_id: r.text for r in found} == expected
 
 
+def test_questions_in_other_languages_and_short_ones_are_found(spark):
+    # Made-up questions and texts.
+    asked = [(1, "Élodie a cinq pommes et donne deux pommes à son frère ; combien de pommes reste-t-il à Élodie ce soir ?"), (2, "name three rivers"), (3, "why")]
+    changed = "Hier encore : Amélie a neuf pommes et donne trois pommes à son frère ; combien de pommes reste-t-il à Amélie ce soir ?"
+    mixed = "Hier encore : Amélie a neuf pommes et donne trois pommes à son frère ; combien de pommes reste-t-il à Zoé ce soir ?"
+    rows = [(1, changed), (2, "Please name three rivers of Spain."), (3, "Please name four rivers."), (4, "Why?"), (5, "Tell me why."), (6, mixed)]
+    found = decontamination.mark_benchmark_items(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(asked, "item_id long, text string"))
+    hits = {(r.doc_id, r.item_id, r.same_values) for r in found.select("doc_id", F.inline("benchmark_items")).collect()}
+    assert {(1, 1, False), (2, 2, True), (4, 3, True)} == {h for h in hits if h[0] != 6}
+
+
+def test_every_language_is_learnt(spark):
+    # Made-up languages, each with letters of its own.
+    rows = [(k, " ".join([chr(0x4E00 + k % 201 * 50) * 3, chr(0x4E01 + k % 201 * 50) * 2] * 5), f"l{k % 201}") for k in range(402)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    _, languages = language_id.training_rows(docs, F.lit(True))
+    assert len(set(languages)) == 201
+    assert len(language_id.training_rows(docs, F.lit(True), most_texts=201)[1]) < 402
+
+
 def test_an_article_keeps_what_only_looks_like_a_surrounding(spark):
     rng = random.Random(12)
     own, again = [prose(rng, n=50) for _ in range(6)], prose(rng, n=60)
