@@ -153,10 +153,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4) -> Da
 
 
 def one_of_each(docs: DataFrame, shingle: int = 4, most_bits: int = 4) -> DataFrame:
-    """``docs`` (doc_id, text and any more) with one document of each group, that of the smallest doc_id."""
+    """``docs`` (doc_id, text and any more) with one document of each group, that of the smallest doc_id.
+
+    All columns stay as they are, whatever their names. Of repeated rows one stays,
+    and of documents without a doc_id only one whose group has no other.
+    """
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash"))
     kept = near_duplicates(docs, shingle, most_bits).groupBy("root").agg(first.alias("first"))
     kept = kept.select(F.coalesce("first.doc_id", F.lit(0)).alias("kept_id"), F.isnull("first.doc_id").alias("kept_null"), F.col("first.text_hash").alias("kept_hash"))
     keys = [F.coalesce("doc_id", F.lit(0)), F.isnull("doc_id"), F.xxhash64("text")]
-    keyed = docs.withColumns(dict(zip(kept.columns, keys)))
-    return keyed.join(kept, kept.columns, "left_semi").dropDuplicates(kept.columns).select(docs.columns)
+    keyed = docs.select(F.struct("*").alias("document"), *[k.alias(name) for name, k in zip(kept.columns, keys)])
+    return keyed.join(kept, kept.columns, "left_semi").dropDuplicates(kept.columns).select("document.*")

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cartcycle.llm import (
-    components, decontamination, language_id, near_duplicates, packing, page_text, personal_data, quality, queries, secret_scan, token_files, vector_search,
+    components, decontamination, frames, language_id, near_duplicates, packing, page_text, personal_data, quality, queries, secret_scan, token_files, vector_search,
 )
 from cartcycle.llm.tokenization import TextEncoder
 
@@ -379,6 +379,26 @@ def test_questions_in_other_languages_and_short_ones_are_found(spark):
     assert {(1, 1, False), (2, 2, True), (4, 3, True)} == {h for h in hits if h[0] != 6}
 
 
+def test_the_pipeline_takes_odd_rows_and_keeps_their_columns(spark, texts, tokenizer, scratch):
+    question = "Tom Miller buys seven red apples and four green pears at the market; how many pieces of fruit has he in all?"
+    leak = prose(random.Random(2)) + " " + question
+    rows = [*texts, (300, leak, "en"), (301, prose(random.Random(3)) + " password = hunter2hunter2", "en")]
+    docs = spark.createDataFrame([(*r, 0.25, "own", 3) for r in rows], "doc_id long, text string, lang string, score double, lang_pred string, kept_id int")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, question), (None, None)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    found, ids = spark.read.parquet(f"{scratch}/documents.parquet"), {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = frames.stored(stage(spark, found, scratch), name)
+        assert found.columns == docs.columns and found.select("score", "lang_pred", "kept_id").distinct().collect() == [(0.25, "own", 3)]
+        ids[name] = [r.doc_id for r in found.collect()]
+    assert not {200, 201, 202, 204} & set(ids["language"]) and {1, 39, 300, 301} <= set(ids["language"])
+    assert ids["near_duplicates"].count(1) == 1 and not {100, 101, 102} & set(ids["near_duplicates"])
+    assert set(ids["near_duplicates"]) - set(ids["decontamination"]) == {300} and ids["secrets"].count(301) == 1
+    assert found.where("text LIKE '%hunter2%'").count() == 0
+    pieces = corpus_pipeline.run(spark, scratch)
+    assert {r.doc_id for r in pieces.select("doc_id").collect()} == set(ids["secrets"])
+
+
 def test_every_language_is_learnt(spark):
     # Made-up languages, each with letters of its own.
     rows = [(k, " ".join([chr(0x4E00 + k % 201 * 50) * 3, chr(0x4E01 + k % 201 * 50) * 2] * 5), f"l{k % 201}") for k in range(402)]
