@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartcycle.functions.timeparts import utc_date
-from cartcycle.operators.cleaning import CUSTOMER_KEY
+from cartcycle.functions.keys import customer_key
+from cartcycle.functions.status import marketing_status, remaining_days
+from cartcycle.functions.timeparts import day_diff, utc_date
+from cartcycle.operators.cleaning import CUSTOMER_KEY, line_amount, valid_lines
+from cartcycle.operators.features import daily_order_points, mart_customers
 from cartcycle.operators.modeling import repeat_buyers
+from cartcycle.schemas import RAW_COLUMNS
 
 
 def cohort_retention(lines: DataFrame) -> DataFrame:
@@ -35,18 +39,28 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
     )
 
 
-def bought_with(lines: DataFrame, companions: int = 10) -> DataFrame:
+def bought_with(lines: DataFrame, companions: int = 10, block_items: int = 500) -> DataFrame:
     """The items most often bought on the same invoice as each item, most shared baskets first.
 
     Baskets hold distinct items, so repeated lines cost nothing. Each pair of
-    items is counted in one direction only and turned round after counting.
+    items is counted in one direction only and turned round after counting. A
+    basket of more than ``block_items`` is cut into blocks, and every two blocks
+    are paired by themselves, so a huge basket spreads over many tasks.
     """
     baskets = lines.where(F.col("stock_code").isNotNull()).select("invoice_no", "stock_code").distinct()
     held = baskets.groupBy("stock_code").agg(F.count(F.lit(1)).alias("baskets"))
-    other = baskets.withColumnRenamed("stock_code", "companion")
+    blocks = F.ceil(F.count(F.lit(1)) / F.lit(block_items)).cast("int").alias("blocks")
+    block = F.pmod(F.xxhash64("stock_code"), F.col("blocks")).cast("int")
+    cut = baskets.join(baskets.groupBy("invoice_no").agg(blocks), "invoice_no").withColumn("block", block)
+    cut = cut.withColumn("with_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "invoice_no", "stock_code", "block", F.least("block", "with_block").alias("low"), F.greatest("block", "with_block").alias("high")
+    )
+    other = cut.withColumnsRenamed({"stock_code": "companion", "block": "other_block"})
+    # Two items of one block meet in every pair of blocks that has it; only the block paired with itself counts.
+    once = (F.col("block") == F.col("other_block")) == (F.col("low") == F.col("high"))
     pairs = (
-        baskets.join(other, "invoice_no")
-        .where(F.col("stock_code") < F.col("companion"))
+        cut.join(other, ["invoice_no", "low", "high"])
+        .where((F.col("stock_code") < F.col("companion")) & once)
         .groupBy("stock_code", "companion")
         .agg(F.count(F.lit(1)).alias("shared_baskets"))
     )
@@ -122,3 +136,75 @@ def rfm_scores(mart: DataFrame, scores: int = 5, slices: int = 200) -> DataFrame
         .groupBy("customer_id")
         .agg(*[F.max(F.when(F.col("measure") == m, F.col("score"))).alias(m) for m in measures])
     )
+
+
+def item_offers(lines: DataFrame, offers: int = 10) -> DataFrame:
+    """The items that sell best together with what each customer buys, and that they have not bought yet.
+
+    An item counts as often as it shares a basket with one of theirs, by
+    ``bought_with``, which lists few companions an item, so a customer's
+    candidates are bounded by their own items.
+    """
+    owned = lines.where(F.col("stock_code").isNotNull()).select(CUSTOMER_KEY, "stock_code").distinct()
+    scored = (
+        owned.join(bought_with(lines).select("stock_code", "companion", "shared_baskets"), "stock_code")
+        .groupBy(CUSTOMER_KEY, F.col("companion").alias("stock_code"))
+        .agg(F.sum("shared_baskets").alias("score"))
+        .join(owned, [CUSTOMER_KEY, "stock_code"], "left_anti")
+    )
+    order = Window.partitionBy(CUSTOMER_KEY).orderBy(F.desc("score"), "stock_code")
+    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= offers)
+    return ranked.withColumnRenamed(CUSTOMER_KEY, "customer_id").join(mart_customers(lines), "customer_id", "left_semi").select(
+        "customer_id", "rank", "stock_code", "score"
+    )
+
+
+def match_returns(raw: DataFrame) -> DataFrame:
+    """Each distinct cancelled line with the customer's latest sale of the item before it.
+
+    Sales shrink to one a customer, item and time before they meet the returns.
+    Lines that name no customer, item or time match nothing and stay out of the order.
+    """
+    own_key = [CUSTOMER_KEY, "stock_code", "invoice_date"]
+    cancelled = line_amount(raw.select(*RAW_COLUMNS).where(F.col("invoice_no").startswith("C")).dropDuplicates())
+    cancelled = cancelled.withColumn(CUSTOMER_KEY, customer_key(F.col("customer_id"))).select(*own_key, F.struct("invoice_no", "quantity", "total_amount").alias("line"))
+    traceable = F.col(CUSTOMER_KEY).isNotNull() & F.col("stock_code").isNotNull() & F.col("invoice_date").isNotNull()
+    sales = valid_lines(raw).where(traceable).groupBy(*own_key).agg(F.max("invoice_no").alias("sale_invoice_no"))
+    sales = sales.select(*own_key, F.struct("sale_invoice_no", F.col("invoice_date").alias("sale_date")).alias("sale"))
+    both = cancelled.where(traceable).unionByName(sales, allowMissingColumns=True)
+    until_then = Window.partitionBy(CUSTOMER_KEY, "stock_code").orderBy("invoice_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    matched = both.withColumn("sale", F.last("sale", ignorenulls=True).over(until_then)).where(F.col("line").isNotNull())
+    found = matched.unionByName(cancelled.where(~traceable), allowMissingColumns=True)
+    return found.select(
+        "line.invoice_no", "stock_code", F.col(CUSTOMER_KEY).alias("customer_id"), "line.quantity", "line.total_amount", "invoice_date",
+        "sale.sale_invoice_no", "sale.sale_date", day_diff(F.col("invoice_date"), F.col("sale.sale_date")).alias("days_kept"),
+    )
+
+
+def status_moves(lines: DataFrame) -> DataFrame:
+    """How many repeat buyers move between the marketing statuses from one month's start to the next.
+
+    A customer's mean gap at any time follows from their first day, last day and
+    number of order points, so a row per customer and month stands in for a mart
+    of every month.
+    """
+    month = F.trunc(utc_date(F.col("invoice_date")), "month")
+    dated = lines.where(F.col("invoice_date").isNotNull())
+    active = daily_order_points(dated.select(CUSTOMER_KEY, "invoice_no", "invoice_date").distinct())
+    day = F.date_from_unix_date("day")
+    months = active.groupBy(CUSTOMER_KEY, F.add_months(F.trunc(day, "month"), 1).alias("snapshot")).agg(
+        F.sum("points").alias("points"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
+    )
+    last = dated.agg(F.add_months(F.max(month), 1)).scalar()
+    every = months.groupBy(CUSTOMER_KEY).agg(F.min("snapshot").alias("since")).select(
+        CUSTOMER_KEY, F.explode(F.sequence("since", last, F.expr("INTERVAL 1 MONTH"))).alias("snapshot")
+    )
+    so_far = Window.partitionBy(CUSTOMER_KEY).orderBy("snapshot")
+    state = every.join(months, [CUSTOMER_KEY, "snapshot"], "left").select(
+        CUSTOMER_KEY, "snapshot", F.sum("points").over(so_far).alias("points"), F.min("first_day").over(so_far).alias("first_day"), F.max("last_day").over(so_far).alias("last_day")
+    )
+    gap = (F.col("last_day") - F.col("first_day")) / (F.col("points") - 1)
+    status = marketing_status(remaining_days(gap, F.unix_date("snapshot") - F.col("last_day")))
+    counted = state.where("last_day > first_day").select(CUSTOMER_KEY, "snapshot", status.alias("to_status"))
+    moves = counted.withColumn("from_status", F.lag("to_status").over(so_far))
+    return moves.groupBy("snapshot", "from_status", "to_status").agg(F.count(F.lit(1)).alias("customers"))

@@ -26,3 +26,15 @@ def customer_churn_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.rfm_scores(written_mart(spark, tables_dir))
+
+
+def item_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.item_offers(_lines(spark, tables_dir))
+
+
+def match_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.match_returns(load_table(spark, tables_dir, RAW))
+
+
+def status_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.status_moves(_lines(spark, tables_dir))

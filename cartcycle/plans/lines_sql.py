@@ -8,7 +8,7 @@ depend on the DuckDB session's time zone.
 """
 
 
-def _key(col: str) -> str:
+def customer_key_sql(col: str) -> str:
     text = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
     return (
         f"CASE WHEN regexp_matches({text}, '^[0-9]+(\\.0+)?$') "
@@ -28,7 +28,7 @@ def clean_lines_cte(keep_anonymous: bool = False, as_of: str | None = None) -> s
     when = f" AND invoice_date < TIMESTAMPTZ '{as_of}'" if as_of else ""
     return f"""
 WITH keyed AS (
-    SELECT DISTINCT {_RAW}, {_key('customer_id')} AS customer_key
+    SELECT DISTINCT {_RAW}, {customer_key_sql('customer_id')} AS customer_key
     FROM raw_purchases
 ),
 clean AS (
@@ -106,11 +106,11 @@ DROP_CANCELLATIONS_SQL = f"SELECT {_RAW} FROM raw_purchases WHERE {_SALE}"
 
 DROP_NONPOSITIVE_SQL = f"SELECT {_RAW} FROM raw_purchases WHERE {_POSITIVE}"
 
-DROP_MISSING_CUSTOMER_SQL = f"SELECT {_RAW} FROM raw_purchases WHERE ({_key('customer_id')}) IS NOT NULL"
+DROP_MISSING_CUSTOMER_SQL = f"SELECT {_RAW} FROM raw_purchases WHERE ({customer_key_sql('customer_id')}) IS NOT NULL"
 
 LINE_AMOUNT_SQL = f"SELECT {_RAW}, CAST(quantity * unit_price AS DOUBLE) AS total_amount FROM raw_purchases"
 
-CAST_CUSTOMER_ID_SQL = f"SELECT DISTINCT customer_id, {_key('customer_id')} AS customer_key FROM raw_purchases"
+CAST_CUSTOMER_ID_SQL = f"SELECT DISTINCT customer_id, {customer_key_sql('customer_id')} AS customer_key FROM raw_purchases"
 
 REFERENCE_DATE_SQL = clean_lines_cte() + """
 SELECT max(invoice_date) AS reference_ts, max(CAST(utc_time AS DATE)) AS reference_day FROM clean"""
@@ -188,7 +188,7 @@ SELECT (SELECT count(*) FROM raw_purchases) AS raw_lines,
        count(*) AS distinct_lines,
        count(*) FILTER (WHERE {_SALE}) AS after_cancellations,
        count(*) FILTER (WHERE {_SALE} AND {_POSITIVE}) AS after_nonpositive,
-       count(*) FILTER (WHERE {_SALE} AND {_POSITIVE} AND ({_key('customer_id')}) IS NOT NULL) AS clean_lines,
+       count(*) FILTER (WHERE {_SALE} AND {_POSITIVE} AND ({customer_key_sql('customer_id')}) IS NOT NULL) AS clean_lines,
        (SELECT count(*) FROM ({CUSTOMER_MART_SQL})) AS mart_customers
 FROM d"""
 
