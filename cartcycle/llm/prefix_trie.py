@@ -14,11 +14,12 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcycle.llm.frames import stored
@@ -203,48 +204,29 @@ def shard_nodes(shard: Shard, place: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, _NODE_FIELDS)], schema=_NODE_FIELDS)
 
 
-def conversation_paths(turns: DataFrame) -> DataFrame:
+def conversation_paths(turns: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Each conversation of ``turns`` (conv_id, turn, role, text) as its turns' hashes and text sizes.
 
     Turns are ordered by number, null first; equal numbers by role and a hash of the text.
-    A null role or text counts as empty.
+    A null role or text counts as empty. Turns without a conv_id belong to no
+    conversation and are left out. Conversations of ``known`` (conv_id) count
+    even if they have no turns.
     """
-    return _paths(turns, F.col("conv_id"), _own_turns)
-
-
-def _own_turns(rows: Iterator[tuple[int, bytes, int]]) -> Iterator[tuple[int, list[bytes], list[int]]]:
-    conv_id, path, sizes = None, [], []
-    for c, turn, size in rows:
-        if c != conv_id and conv_id is not None:
-            yield conv_id, path, sizes
-            path, sizes = [], []
-        conv_id = c
-        path.append(turn)
-        sizes.append(size)
-    if conv_id is not None:
-        yield conv_id, path, sizes
-
-
-def _paths(turns: DataFrame, together: Column, rebuild) -> DataFrame:
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     rows = turns.select(
         "conv_id", "turn", role.alias("role"), F.xxhash64(role, text).alias("h1"), F.xxhash64(F.lit(1), role, text).alias("h2"),
-        F.octet_length(text).alias("size"), together.alias("together"),
+        F.octet_length(text).alias("size"),
     )
-    rows = rows.repartition("together").sortWithinPartitions("together", "conv_id", F.col("turn").asc_nulls_first(), "role", "h1", "h2")
+    if known is not None:  # a row without a size is no turn
+        rows = rows.unionByName(known.select("conv_id", F.lit("").alias("role"), F.lit(0).alias("h1"), F.lit(0).alias("h2")), allowMissingColumns=True)
+    rows = rows.where("conv_id IS NOT NULL").repartition("conv_id").sortWithinPartitions("conv_id", F.col("turn").asc_nulls_first(), "role", "h1", "h2")
 
     def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def each() -> Iterator[tuple[int, bytes, int]]:
-            for batch in batches:
-                hashes = np.stack([batch.column(k).to_numpy() for k in (1, 2)], axis=1).astype(">i8").tobytes()
-                sizes = batch.column(3).to_pylist()
-                for k, c in enumerate(batch.column(0).to_pylist()):
-                    yield c, hashes[TURN * k : TURN * (k + 1)], sizes[k]
-
         found: list[tuple[int, bytes, bytes]] = []
         held = 0
-        for c, path, sizes in rebuild(each()):
-            found.append((c, b"".join(path), np.array(sizes, dtype="<u4").tobytes()))
+        for conv_id, own in groupby(_turns(batches), key=lambda row: row[0]):
+            path = [(turn, size) for _, turn, size in own if size is not None]
+            found.append((conv_id, b"".join([turn for turn, _ in path]), np.array([size for _, size in path], dtype="<u4").tobytes()))
             held += len(path) + 1
             if held > 100_000:
                 yield pa.RecordBatch.from_arrays([pa.array(v) for v in zip(*found)], names=["conv_id", "path", "sizes"])
@@ -255,24 +237,13 @@ def _paths(turns: DataFrame, together: Column, rebuild) -> DataFrame:
     return rows.select("conv_id", "h1", "h2", "size").mapInArrow(join, PATHS)
 
 
-def branched_paths(turns: DataFrame, family: int, kept_turns) -> DataFrame:
-    """Conversations that go on from the first one of their family, as their turns' hashes and text sizes.
-
-    A family is ``family`` conv_ids in a row. Conversation ``c`` begins with the
-    first ``kept_turns(c)`` turns of its family's first conversation, as far as
-    there are any, and goes on with its own turns after as many.
-    """
-
-    def rebuild(rows: Iterator[tuple[int, bytes, int]]) -> Iterator[tuple[int, list[bytes], list[int]]]:
-        first, path, sizes = None, [], []
-        for c, own, own_sizes in _own_turns(rows):
-            if c % family == 0:
-                first, path, sizes = c, own, own_sizes
-            h = kept_turns(c)
-            same = first is not None and first == c - c % family
-            yield c, (path[:h] if same else []) + own[h:], (sizes[:h] if same else []) + own_sizes[h:]
-
-    return _paths(turns, F.col("conv_id") - F.pmod("conv_id", F.lit(family)), rebuild)
+def _turns(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bytes, int | None]]:
+    """The conversation, hash and text size of each row."""
+    for batch in batches:
+        hashes = np.stack([batch.column(k).to_numpy() for k in (1, 2)], axis=1).astype(">i8").tobytes()
+        sizes = batch.column(3).to_pylist()
+        for k, conv_id in enumerate(batch.column(0).to_pylist()):
+            yield conv_id, hashes[TURN * k : TURN * (k + 1)], sizes[k]
 
 
 def _merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import zlib
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -129,6 +128,5 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conversation_trie(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct beginning of conversations that branch off the first one of each five."""
-    paths = prefix_trie.branched_paths(load_table(spark, tables_dir, "conversations"), 5, lambda conv_id: zlib.crc32(str(conv_id).encode()) % 9)
-    return prefix_trie.prefix_trie(paths)
+    """Every distinct beginning of the conversations."""
+    return prefix_trie.prefix_trie(prefix_trie.conversation_paths(load_table(spark, tables_dir, "conversations")))

@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from cartcycle.llm.prefix_trie import DoubleArray, branched_paths, conversation_paths, prefix_trie
+from cartcycle.llm.prefix_trie import DoubleArray, conversation_paths, prefix_trie
 
 TURNS = "conv_id long, turn long, role string, text string, place int"
 
@@ -54,12 +54,11 @@ def test_nodes_are_the_distinct_beginnings(spark, rows, shard_turns):
     assert sorted(map(tuple, nodes)) == plain_trie(by_conversation(rows))
 
 
-def test_conversations_branch_off_the_first_of_their_family(spark, rows):
-    own = by_conversation(rows)
-    expected = {c: own.get(c - c % 5, [])[: c % 4] + turns[c % 4 :] for c, turns in own.items()}
-    assert [] in expected.values()
-    nodes = prefix_trie(branched_paths(spark.createDataFrame(rows, TURNS).repartition(4), 5, lambda c: c % 4), 100).collect()
-    assert sorted(map(tuple, nodes)) == plain_trie(expected)
+def test_known_conversations_count_without_turns(spark, rows):
+    turns = spark.createDataFrame([*rows, (None, 1, "user", "of no conversation", 1)], TURNS).repartition(5)
+    known = spark.createDataFrame([(1,), (1,), (5000,), (-3,), (None,)], "conv_id long")
+    nodes = prefix_trie(conversation_paths(turns, known), 100).collect()
+    assert sorted(map(tuple, nodes)) == plain_trie({**by_conversation(rows), 5000: [], -3: []})
 
 
 def test_no_conversations_give_no_nodes(spark):
