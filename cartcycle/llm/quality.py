@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from cartcycle.llm.frames import slices, stored
 from cartcycle.llm.words import SIGN, windows, words_of
 
-TOLERANCE = 2.0
+#: Added to an n-gram's counts, so that rare ones say little.
+SMOOTHING = 1.0
+#: The most n-grams that a text's weight counts for.
+FULL_LENGTH = 200
 
 
 def ngrams(column: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,19 +55,19 @@ def ngram_counts(docs: DataFrame, buckets: int) -> np.ndarray:
 
 
 def log_weights(texts: np.ndarray, found: np.ndarray, wanted: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The log importance weight of each text of a batch.
+    """The log importance weight of each text of a batch: how much likelier the target's model makes its n-grams than the corpus's.
 
-    A text's own words are taken off the counts, or target texts would vouch for
-    themselves. Words that the target uses at least ``1 / TOLERANCE`` times as
-    often as the corpus weigh nothing, else length alone would decide; and the
-    target gets the benefit of the doubt where few counts are known.
+    Each n-gram's count in the target is set against the count expected if the
+    target were like the corpus, both smoothed. A text's own n-grams are taken off
+    the counts, or target texts would vouch for themselves. Beyond ``FULL_LENGTH``
+    n-grams the sum is scaled down to as many, else length would decide.
     """
     share = counts[1].sum() / max(counts[0].sum(), 1)
     target = counts[1][found] - wanted[texts]
     expected = share * (counts[0][found] - 1)
-    likely = target + 3 * np.sqrt(target + 1) + 3
-    ratio = np.log(np.minimum(1.0, TOLERANCE * likely / np.maximum(expected, 1e-9)))
-    return np.bincount(texts, weights=ratio, minlength=len(wanted))
+    ratio = np.log((target + SMOOTHING) / (expected + SMOOTHING))
+    length = np.bincount(texts, minlength=len(wanted))
+    return np.bincount(texts, weights=ratio, minlength=len(wanted)) * np.minimum(1, FULL_LENGTH / np.maximum(length, 1))
 
 
 def kth_largest(keys: DataFrame, column: str, k: int) -> int:

@@ -7,7 +7,7 @@ import math
 import os
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -214,6 +214,29 @@ def test_questions_are_found_whatever_the_case_and_names(spark):
     assert sorted(found.select("doc_id", F.inline("benchmark_items")).select("doc_id", "item_id", "same_values").collect()) == [(1, 7, True), (2, 7, True), (3, 8, False)]
 
 
+def test_importance_weights_match_plain_counts(spark):
+    rng = random.Random(8)
+    texts = {i: " ".join(rng.choice(WORDS["en"] + ["12", "Stone", "junk", "--", "end."]) for _ in range(rng.choice([0, 3, 40, 900]))) for i in range(60)}
+    wanted = {i for i, text in texts.items() if i % 3 and "junk" not in text[:80]}
+
+    def grams(text):
+        words = re.findall(r"[a-z]+|[0-9]+|[^a-z0-9 ]+", text.lower())
+        return {*words, *(pair for pair in zip(words, words[1:]) if all(w.isalnum() for w in pair))}
+
+    own = {i: grams(text) for i, text in texts.items()}
+    used, liked = Counter(g for found in own.values() for g in found), Counter(g for i in wanted for g in own[i])
+    share = liked.total() / used.total()
+    expected = {}
+    for i, found in own.items():
+        total = sum(math.log((liked[g] - (i in wanted) + 1) / (share * (used[g] - 1) + 1)) for g in found)
+        expected[i] = total * min(1, 200 / max(len(found), 1))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    target = spark.createDataFrame([(i, True) for i in wanted], "doc_id long, wanted boolean")
+    weights = {r.doc_id: r.log_weight for r in quality.resample(docs, target, 1.0, buckets=1 << 23).collect()}
+    assert weights == pytest.approx(expected)
+    assert min(weights.values()) < 0 < max(weights.values()) and any(len(found) > 200 for found in own.values())
+
+
 def test_resampling_prefers_the_target(spark):
     rng = random.Random(3)
     rows = [(i, prose(rng) + (" vile awful" if i % 4 == 0 else "")) for i in range(800)]
