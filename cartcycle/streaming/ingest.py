@@ -71,10 +71,12 @@ def topic_stream(spark: SparkSession, topic, max_messages: int = DEFAULT_MAX_MES
 
     Kafka caps the offsets per trigger. A file topic takes a fixed
     number of files, which ``limited_topic`` fits to the limit.
+
+    The messages of a micro-batch are dealt to all cores: it may hold few files
+    or topic partitions, and parsing takes longer than the exchange.
     """
-    if isinstance(topic, KafkaTopic):
-        return topic.read_stream(spark, max_messages)
-    return topic.read_stream(spark)
+    messages = topic.read_stream(spark, max_messages) if isinstance(topic, KafkaTopic) else topic.read_stream(spark)
+    return messages.repartition(spark.sparkContext.defaultParallelism)
 
 
 class ParquetBatchSink:

@@ -63,3 +63,10 @@ def test_a_run_without_time_stops_and_goes_on_later(spark, scratch):
     assert first.stopped
     run = ingest.run_ingest(spark, topic, f"{scratch}/raw", f"{scratch}/ckpt")
     assert _multiset(ingest.read_batch_table(spark, run.table_path)) == _multiset(raw)
+
+
+def test_a_micro_batch_of_one_segment_is_parsed_by_several_tasks(spark, scratch):
+    _, topic = _topic(spark, f"{scratch}/topic", per_segment=1000)
+    run = ingest.run_ingest(spark, topic, f"{scratch}/raw", f"{scratch}/ckpt")
+    assert run.last_batch_id == 0
+    assert spark.read.parquet(run.table_path).select("_metadata.file_path").distinct().count() > 1
