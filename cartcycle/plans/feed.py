@@ -241,7 +241,9 @@ SEGMENTS = [MESSAGES, "topic_segment_2", "topic_segment_3"]
 def stream_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sales per country, kept up to date over the whole topic."""
     out = run_dir(spark, "stream_daily_sales")
-    limit = ingest.DEFAULT_MAX_MESSAGES // len(SEGMENTS)
-    topics = [message_topic(spark, tables_dir, out, limit, name) for name in SEGMENTS]
+    # Each part gets its share of a micro-batch by its size, so that all end together and batches stay full.
+    sizes = [load_table(spark, tables_dir, name).count() for name in SEGMENTS]
+    limits = [max(1, ingest.DEFAULT_MAX_MESSAGES * size // max(1, sum(sizes))) for size in sizes]
+    topics = [message_topic(spark, tables_dir, out, limit, name) for name, limit in zip(SEGMENTS, limits)]
     daily_sales.run_daily_sales(spark, topics, f"{out}/sales", f"{out}/checkpoint")
     return daily_sales.read_daily_sales(spark, f"{out}/sales")

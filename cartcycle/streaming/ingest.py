@@ -164,11 +164,14 @@ def run_ingest(
     return IngestRun(not query.isActive, last_batch(spark, metrics_path), progress, table_path, metrics_path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def last_batch(spark: SparkSession, metrics_path: str) -> int | None:
     """The highest committed batch id in the metrics table, or None before the first commit."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(metrics_path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    if not exists(spark, metrics_path):
         return None
     last = read_batch_metrics(spark, metrics_path).agg(F.max("batch_id")).first()[0]
     return None if last is None else int(last)

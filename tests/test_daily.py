@@ -106,6 +106,14 @@ def test_daily_sales_do_not_depend_on_order_batches_or_restarts(spark, scratch,
     assert len(found) == len(expected) and all(map(close, found, expected))
 
 
+def test_a_long_run_updates_its_days_a_few_times_only(spark, scratch):
+    topic = FileTopic(f"{scratch}/topic")
+    publish(topic, raw_frame(spark, GOLDEN), per_segment=1)  # 16 micro-batches
+    daily_sales.run_daily_sales(spark, [topic], f"{scratch}/sales", f"{scratch}/ckpt")
+    updates = daily_sales.read_updates(spark, f"{scratch}/sales").select("batch_id").distinct()
+    assert sorted(r.batch_id for r in updates.collect())[-1] > 8 and updates.count() <= 6
+
+
 def test_daily_sales_of_the_whole_topic(spark, data_root):
     tables = f"{data_root}/odd"
     messages = [spark.read.parquet(f"{tables}/{name}.parquet") for name in feed.SEGMENTS]
