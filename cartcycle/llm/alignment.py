@@ -95,12 +95,16 @@ class BothTokens:
         self.changed.update(w for w, ids in zip(words, found[1]) if b"".join(map(token, ids)) != (" " + w).encode())
         self.chars += sum(map(len, words))
 
+    def forget(self) -> None:
+        """Let go of the words met so far."""
+        self.chars = 0
+        for kept in (*self.known, self.changed):
+            kept.clear()
+
     def __call__(self, texts: list[str | None]) -> tuple[list[bytes], list[bytes]]:
         """Both sides' ids of each text; none if it is null or empty, or if the pieces do not give back its bytes."""
         if self.chars > self.most_chars:
-            self.chars = 0
-            for kept in (*self.known, self.changed):
-                kept.clear()
+            self.forget()
         parts = [self.words(text) if text else [] for text in texts]
         self.learn(list(set().union(*parts) - self.known[0].keys()))
         if self.changed:
@@ -210,7 +214,9 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes, most_pairs: in
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *ids], names=["row", "doc_id", "a", "b"])
 
     def aligned(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Alignment]]:
-        sizes = _tokenizers(*given.value).sizes
+        both = _tokenizers(*given.value)
+        both.forget()  # all texts are encoded; the words would only take memory beside the counts
+        sizes = both.sizes
         for batch in slices(batches, "a", 2 << 20):
             yield batch, Alignment.of(*(Tokens.of(batch.column(k).to_pylist(), size) for k, size in zip((-2, -1), sizes)))
 

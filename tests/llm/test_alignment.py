@@ -8,6 +8,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from cartcycle.llm import alignment
 from cartcycle.llm.alignment import align_tokens
 
 TEXTS = [
@@ -68,3 +69,10 @@ def test_links_and_groups_are_those_of_all_pairs(spark, files, most_pairs):
 
 def test_no_documents_give_no_rows(spark, files):
     assert align_tokens(spark.createDataFrame([], "doc_id long, text string"), *files).collect() == []
+
+
+def test_workers_keep_no_words_once_texts_are_encoded(spark, files):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").repartition(4)
+    assert align_tokens(docs, *files).count() == len(TEXTS)
+    words = spark.sparkContext.parallelize(range(4), 4).map(lambda _: sum(len(side) for both in alignment._MADE.values() for side in both.known))
+    assert words.sum() == 0
