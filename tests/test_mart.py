@@ -2,6 +2,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from cartcycle.functions.keys import customer_key
 from cartcycle.operators import cleaning, features
 from cartcycle.schemas import MART_SCHEMA
 from tests.rows import GOLDEN, GOLDEN_MART, raw_frame, ts
@@ -94,6 +95,14 @@ def test_customer_key_spellings(spark):
         assert keys[anonymous] is None
 
 
+def test_bare_and_dressed_customer_numbers_agree(spark):
+    dressed = [("7.0", 7), ("7.000", 7), ("007", 7), ("7\n", 7), ("\x0b7.0\r\n", 7), ("7.", None), ("7.0.0", None), (".0", None), ("-7", None), ("+7", None), ("7 7", None), ("٧", None)]
+    df = spark.createDataFrame(dressed, "customer_id string, expected long").repartition(3)
+    assert df.where(~customer_key(F.col("customer_id")).eqNullSafe(F.col("expected"))).collect() == []
+    plan = df.select(customer_key(F.col("customer_id")).alias("k"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("RLIKE(customer_id") < plan.index("regexp_replace")  # bare numbers are settled before any text is rewritten
+
+
 def test_as_of_ignores_later_lines(spark):
     raw = raw_frame(spark, GOLDEN)
     later = raw_frame(spark, [("9999", "Z", 5, "2011-01-30 10:00", 9.0, "1.0")])
