@@ -61,6 +61,12 @@ def customer_keys(raw: DataFrame) -> DataFrame:
 ANONYMOUS_KEY = -1
 
 
+def line_key(keep_anonymous: bool = False) -> Column:
+    """The key of a line's customer; with ``keep_anonymous`` text that spells no key gives ``ANONYMOUS_KEY``."""
+    key = customer_key(F.col("customer_id"))
+    return F.coalesce(key, F.lit(ANONYMOUS_KEY).cast("bigint")) if keep_anonymous else key
+
+
 def valid_lines(raw: DataFrame, keep_anonymous: bool = False) -> DataFrame:
     """Raw rows passing every cleaning rule, repeats kept, with ``customer_key`` added.
 
@@ -68,18 +74,22 @@ def valid_lines(raw: DataFrame, keep_anonymous: bool = False) -> DataFrame:
     key stays and gets ``ANONYMOUS_KEY``: all such lines form one customer, and
     joins on the key stay plain equi-joins.
     """
-    key = customer_key(F.col("customer_id"))
-    if keep_anonymous:
-        who = F.col("customer_id").isNotNull()
-        key = F.coalesce(key, F.lit(ANONYMOUS_KEY).cast("bigint"))
-    else:
-        who = has_customer()
-    return raw.select(*RAW_COLUMNS).where(is_sale() & is_positive() & who).withColumn(CUSTOMER_KEY, key)
+    who = F.col("customer_id").isNotNull() if keep_anonymous else has_customer()
+    return raw.select(*RAW_COLUMNS).where(is_sale() & is_positive() & who).withColumn(CUSTOMER_KEY, line_key(keep_anonymous))
+
+
+def distinct_lines(valid: DataFrame, keep_anonymous: bool = False) -> DataFrame:
+    """Each of the ``valid`` lines once, with ``customer_key`` and ``total_amount``.
+
+    The key follows from the customer text, so it is added afterwards: it takes
+    no room while copies are looked for and exchanged.
+    """
+    return line_amount(valid.select(*RAW_COLUMNS).dropDuplicates().withColumn(CUSTOMER_KEY, line_key(keep_anonymous)))
 
 
 def clean_lines(raw: DataFrame, keep_anonymous: bool = False) -> DataFrame:
     """Distinct valid lines with ``customer_key`` and ``total_amount``."""
-    return line_amount(valid_lines(raw, keep_anonymous).dropDuplicates([*RAW_COLUMNS, CUSTOMER_KEY]))
+    return distinct_lines(valid_lines(raw, keep_anonymous), keep_anonymous)
 
 
 def clean_transactions(raw: DataFrame, keep_anonymous: bool = False) -> DataFrame:

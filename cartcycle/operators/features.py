@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcycle.functions.timeparts import is_weekend, utc_date, utc_day, utc_hour
-from cartcycle.operators.cleaning import ANONYMOUS_KEY, CUSTOMER_KEY, RAW_COLUMNS, line_amount, valid_lines
+from cartcycle.operators.cleaning import ANONYMOUS_KEY, CUSTOMER_KEY, RAW_COLUMNS, distinct_lines, valid_lines
 from cartcycle.schemas import MART_COLUMNS
 
 K = CUSTOMER_KEY
@@ -158,7 +158,7 @@ class MartInputs:
         self.valid = valid_lines(raw, keep_anonymous)
         if customers is not None:
             self.valid = self.valid.join(customers, K, "left_semi")
-        self.lines = line_amount(self.valid.dropDuplicates([*RAW_COLUMNS, K]))
+        self.lines = distinct_lines(self.valid, keep_anonymous)
         self.points = self.valid.select(K, "invoice_no", "invoice_date").distinct()
 
     def reference_day(self) -> Column:

@@ -43,6 +43,12 @@ def test_clean_lines_count_and_reference_date(spark):
     assert ref["reference_day"].isoformat() == "2011-01-11"
 
 
+def test_copies_are_looked_for_without_the_derived_key(spark):
+    plan = cleaning.clean_lines(raw_frame(spark, GOLDEN))._jdf.queryExecution().optimizedPlan().toString()
+    compared = next(line for line in plan.splitlines() if "Aggregate [" in line).split("]")[0]
+    assert "customer_id#" in compared and "customer_key#" not in compared
+
+
 def test_cleaning_is_idempotent(spark):
     clean = cleaning.clean_transactions(raw_frame(spark, GOLDEN))
     again = cleaning.clean_transactions(clean.drop("total_amount"))
