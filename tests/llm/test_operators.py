@@ -326,7 +326,7 @@ def test_secret_formats_and_learnt_ones(spark):
 
 
 def test_every_finding_is_learnt_from_or_kept_apart(spark, monkeypatch):
-    rows = [(f"sent with password={i:032x} today",) for i in range(7_000)]  # made-up keys
+    rows = [(f"sent with password={i:07d}{0:025d} today",) for i in range(7_000)]  # made-up keys
     rows += [(f"characteristically {i}",) for i in range(20)] + rows[:50]
     examples, apart = secret_scan.labelled_findings(spark.createDataFrame(rows, "text string"))
     sizes = dict(examples.groupBy("secret").count().collect())
@@ -334,7 +334,7 @@ def test_every_finding_is_learnt_from_or_kept_apart(spark, monkeypatch):
     monkeypatch.setattr(secret_scan, "GROUP", 1_000)
     groups = secret_scan.dealt(examples, sizes, least=100).toPandas()
     assert groups["group"].nunique() == 5 and groups.groupby("group")["secret"].nunique().eq(2).all()
-    assert len(groups[groups["secret"]]) == sizes[True] and groups["view"].nunique() == sum(sizes.values())
+    assert len(groups[groups["secret"]]) == sizes[True] and groups["view"].map(bytes).nunique() == sum(sizes.values())
 
 
 def test_keys_in_other_formats_are_found_however_rare_secrets_are(spark):
