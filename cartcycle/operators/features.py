@@ -8,7 +8,7 @@ gathers one customer's lines or order points into one task:
   order points on that day. Within a day every gap is 0; across days the gap is
   the difference of consecutive active days. The mean telescopes to
   (last day - first day) / (points - 1) and the deviation comes from exact
-  integer sums, so the only window runs over customer-days, which are bounded
+  integer sums, so their window runs over customer-days, which are bounded
   by the calendar rather than by the data volume.
 * The previous-purchase window runs over a customer's distinct times of one day,
   not over invoices; the first time of each day follows the last one of the
@@ -23,10 +23,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcycle.functions.timeparts import is_weekend, utc_date, utc_day, utc_hour
-from cartcycle.operators.cleaning import ANONYMOUS_KEY, CUSTOMER_KEY, RAW_COLUMNS, distinct_lines, valid_lines
+from cartcycle.operators.cleaning import ANONYMOUS_KEY, CUSTOMER_KEY, RAW_COLUMNS, line_amount, line_key, valid_lines
 from cartcycle.schemas import MART_COLUMNS
 
 K = CUSTOMER_KEY
+INTERVALS = ["avg_purchase_interval", "std_purchase_interval", "last_purchase_interval"]
 
 
 def _public_key(keep_anonymous: bool = False) -> Column:
@@ -47,26 +48,42 @@ def _utc_instant(value: str | dt.datetime) -> dt.datetime:
 # ---------------------------------------------------------------- building blocks
 
 
-def order_point_rollup(lines: DataFrame) -> DataFrame:
-    """One row per order point (customer, invoice, time) with its line count and spend."""
-    return lines.groupBy(K, "invoice_no", "invoice_date").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.sum("total_amount").alias("amount"),
+def order_point_rollup(valid: DataFrame, keep_anonymous: bool = False) -> DataFrame:
+    """One row per order point (customer, invoice, time) with its count of distinct lines and their spend.
+
+    Lines are exchanged once, by invoice and time. Copies of a line share both, and
+    so do the lines of an order point, so both steps follow without another
+    exchange. The key is read from the customer text once per order point.
+    """
+    lines = line_amount(valid.select(*RAW_COLUMNS).repartition("invoice_no", "invoice_date").dropDuplicates())
+    points = lines.groupBy("customer_id", "invoice_no", "invoice_date").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("total_amount").alias("amount")
+    )
+    return points.withColumn(K, line_key(keep_anonymous)).groupBy(K, "invoice_no", "invoice_date").agg(
+        F.sum("n_lines").alias("n_lines"), F.sum("amount").alias("amount")
     )
 
 
-def customer_rollup(points: DataFrame) -> DataFrame:
-    """Per customer: last active day, distinct invoices, spend, and line-weighted hour and weekend sums."""
+def customer_days(points: DataFrame) -> DataFrame:
+    """Per customer and UTC day (NULL for undated points): order points, spend, and line-weighted hour and weekend sums.
+
+    An invoice counts on the day of its first point, so that ``frequency`` adds up to distinct invoices.
+    """
     date = F.col("invoice_date")
     n = F.col("n_lines")
-    return points.groupBy(K).agg(
-        F.max(utc_day(date)).alias("last_day"),
-        F.count_distinct("invoice_no").alias("frequency"),
-        F.sum("amount").alias("amount"),
-        F.sum(n).alias("n_lines"),
-        F.sum(utc_hour(date) * n).alias("hour_sum"),
-        F.sum(F.when(date.isNotNull(), n)).alias("hour_lines"),
-        F.sum(is_weekend(date) * n).alias("weekend_lines"),
+    of_invoice = Window.partitionBy(K, "invoice_no").orderBy("invoice_date")
+    return (
+        points.withColumn("nth", F.row_number().over(of_invoice))
+        .groupBy(K, utc_day(date).alias("day"))
+        .agg(
+            F.count(date).alias("points"),
+            F.count_if(F.col("nth") == 1).alias("frequency"),
+            F.sum("amount").alias("amount"),
+            F.sum(n).alias("n_lines"),
+            F.sum(utc_hour(date) * n).alias("hour_sum"),
+            F.sum(F.when(date.isNotNull(), n)).alias("hour_lines"),
+            F.sum(is_weekend(date) * n).alias("weekend_lines"),
+        )
     )
 
 
@@ -87,6 +104,8 @@ def daily_order_points(points: DataFrame) -> DataFrame:
 def gap_statistics(daily: DataFrame) -> DataFrame:
     """Mean, sample deviation and latest purchase gap per customer, from daily point counts.
 
+    Other columns of ``daily`` are added up per customer; ``last_day`` is the last active day.
+
     With n dated points there are m = n - 1 gaps. Their sum is last day - first
     day; their squares add up only across consecutive active days, since gaps
     within a day are 0. The variance (m * sum_sq - sum^2) / (m * (m - 1)) is
@@ -94,6 +113,7 @@ def gap_statistics(daily: DataFrame) -> DataFrame:
     """
     by_day = Window.partitionBy(K).orderBy("day")
     step = F.col("day") - F.col("prev_day")
+    totals = [c for c in daily.columns if c not in (K, "day", "points")]
     stats = (
         daily.withColumn("prev_day", F.lag("day").over(by_day))
         .groupBy(K)
@@ -104,6 +124,7 @@ def gap_statistics(daily: DataFrame) -> DataFrame:
             F.coalesce(F.sum(step.cast("long") * step.cast("long")), F.lit(0)).alias("gap_sq"),
             F.max_by("points", "day").alias("last_day_points"),
             F.max_by("prev_day", "day").alias("before_last_day"),
+            *[F.sum(c).alias(c) for c in totals],
         )
     )
     m = F.col("n") - F.lit(1)
@@ -112,6 +133,8 @@ def gap_statistics(daily: DataFrame) -> DataFrame:
     spread = m.cast(exact) * F.col("gap_sq").cast(exact) - total.cast(exact) * total.cast(exact)
     return stats.select(
         K,
+        "last_day",
+        *totals,
         F.when(m >= 1, total / m).alias("avg_purchase_interval"),
         F.when(m >= 2, F.sqrt(spread.cast("double") / (m * (m - F.lit(1))).cast("double"))).alias(
             "std_purchase_interval"
@@ -128,7 +151,7 @@ def gap_statistics(daily: DataFrame) -> DataFrame:
 
 
 def _fill_intervals(df: DataFrame) -> DataFrame:
-    return df.na.fill(0, ["avg_purchase_interval", "std_purchase_interval", "last_purchase_interval"])
+    return df.na.fill(0, INTERVALS)
 
 
 # ---------------------------------------------------------------- inputs
@@ -139,10 +162,9 @@ class MartInputs:
 
     ``valid`` holds the rows passing every cleaning rule, repeats kept: distinct
     counts, maxima and order points do not change under repeats, so they are
-    partially aggregated straight from the scan. ``lines`` holds the distinct
-    valid lines for the sums and means; copies are dropped within each task
-    before the exchange, so a much repeated invoice does not land in one task.
-    ``points`` holds the distinct (customer, invoice, time) order points.
+    partially aggregated straight from the scan. ``points`` holds the distinct
+    (customer, invoice, time) order points. ``rollup`` alone needs distinct lines,
+    for the sums and means; it also gives the gap statistics.
     With ``customers`` (customer_key) only their lines are read, and ``today`` is
     the day that recency counts to.
     """
@@ -158,7 +180,6 @@ class MartInputs:
         self.valid = valid_lines(raw, keep_anonymous)
         if customers is not None:
             self.valid = self.valid.join(customers, K, "left_semi")
-        self.lines = distinct_lines(self.valid, keep_anonymous)
         self.points = self.valid.select(K, "invoice_no", "invoice_date").distinct()
 
     def reference_day(self) -> Column:
@@ -170,7 +191,7 @@ class MartInputs:
         return self.valid.agg(F.max(utc_day(F.col("invoice_date")))).scalar()
 
     def rollup(self) -> DataFrame:
-        return customer_rollup(order_point_rollup(self.lines))
+        return gap_statistics(customer_days(order_point_rollup(self.valid, self.keep_anonymous)))
 
     def items(self) -> DataFrame:
         return item_counts(self.valid)
@@ -285,7 +306,7 @@ def interval_features(inputs: MartInputs) -> DataFrame:
     """Mean, deviation and latest purchase gap per customer; undefined values stay NULL."""
     stats = inputs.gaps()
     customers = inputs.valid.select(K).distinct()
-    return customers.join(stats, K, "left").select(_public_key(inputs.keep_anonymous), *stats.columns[1:])
+    return customers.join(stats, K, "left").select(_public_key(inputs.keep_anonymous), *INTERVALS)
 
 
 def fill_interval_nulls(intervals: DataFrame) -> DataFrame:
@@ -303,16 +324,13 @@ def customer_mart_from_inputs(inputs: MartInputs) -> DataFrame:
         inputs.rollup()
         .where(F.col("last_day").isNotNull())
         .join(inputs.items(), K)
-        .join(inputs.gaps(), K, "left")
         .select(
             _public_key(inputs.keep_anonymous),
             (inputs.reference_day() - F.col("last_day")).cast("int").alias("recency"),
             F.col("frequency"),
             monetary.alias("monetary"),
             (monetary / F.col("frequency")).alias("avg_order_value"),
-            F.col("avg_purchase_interval"),
-            F.col("std_purchase_interval"),
-            F.col("last_purchase_interval"),
+            *INTERVALS,
             (F.col("hour_sum") / F.col("hour_lines")).alias("avg_shopping_hour"),
             (F.col("weekend_lines") / F.col("n_lines")).alias("weekend_purchase_ratio"),
             F.col("distinct_item_count"),

@@ -128,6 +128,22 @@ def test_plan_has_no_python_and_no_unpartitioned_window(spark):
             assert "windowspecdefinition(customer_key" in line, line
 
 
+def test_lines_are_exchanged_once_on_the_way_to_order_points(spark):
+    raw = raw_frame(spark, GOLDEN)
+    points = features.order_point_rollup(cleaning.valid_lines(raw))
+    assert points._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    mart = features.customer_mart(raw, as_of="2012-01-01")._jdf.queryExecution().optimizedPlan().toString()
+    assert mart.count("LogicalRDD") == 2  # spend and gaps come from one pass, items from another
+
+
+def test_an_invoice_over_several_days_counts_once(spark):
+    # Made-up lines: invoice 1 spans two days and has an undated line, which comes twice.
+    rows = [("1", "A", 1, "2011-02-01 10:00", 1.0, "7"), ("1", "A", 1, "2011-02-03 10:00", 1.0, "7.0"), ("2", "A", 1, "2011-02-03 10:00", 1.0, " 7")]
+    undated = [("1", "B", 1, None, 1.0, "7")]
+    got = features.customer_mart(raw_frame(spark, rows + undated + undated))
+    _assert_rows(_rows(got), [(7, 0, 2, 4.0, 2.0, 1.0, math.sqrt(2), 0, 10.0, 0.0, 2)])
+
+
 def test_approx_counts_close_to_exact(spark):
     raw = raw_frame(spark, GOLDEN)
     valid = cleaning.valid_lines(raw)
